@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provmaster.plans.master import bridge_ccn_npi, provider_master
+from provmaster.plans.master import bridge_ccn_npi, dim_npi, provider_master
 
 
 def orgs_by_state_of(master: DataFrame) -> DataFrame:
@@ -42,14 +42,25 @@ def orgs_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return orgs_by_state_of(provider_master(spark, folder))
 
 
-# Specialty code used when none is given: general acute care hospital.
-DEFAULT_TAXONOMY = "282N00000X"
+def most_common_primary(master: DataFrame) -> str | None:
+    """The most frequent primary specialty code (ties to the smallest code)."""
+    top = (master.where(F.col("primary_taxonomy").isNotNull()).groupBy("primary_taxonomy")
+           .agg(F.count(F.lit(1)).alias("n"))
+           .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("primary_taxonomy")
+                               .alias("code"))).alias("top")))
+    row = top.first()
+    return row["top"]["code"] if row and row["top"] else None
 
 
-def by_primary_taxonomy(spark: SparkSession, folder: str,
-                        code: str = DEFAULT_TAXONOMY) -> DataFrame:
-    """Providers whose primary specialty equals a given code."""
-    return by_primary_taxonomy_of(provider_master(spark, folder), code)
+def by_primary_taxonomy(spark: SparkSession, folder: str, code: str | None = None) -> DataFrame:
+    """Providers whose primary specialty equals a given code.
+
+    Without a code, the most common primary specialty of the build is listed.
+    """
+    m = provider_master(spark, folder)
+    if code is None:
+        code = most_common_primary(dim_npi(spark, folder))
+    return by_primary_taxonomy_of(m, code)
 
 
 def linked_providers(spark: SparkSession, folder: str) -> DataFrame:
