@@ -1,0 +1,75 @@
+"""Upsert targets for streaming jobs: a table kept as one folder per committed batch.
+
+A micro-batch with id `e` reads the newest committed version older than `e`, merges its
+rows in, and writes version `e`; Spark's `_SUCCESS` marker commits the version. When a
+stopped or failed query restarts, Spark replays the last uncommitted batch with the
+same id and the same rows, which rewrites the same version, so nothing is lost or
+counted twice. Readers always take the newest committed version.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_PREFIX = "v="
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def committed_versions(self) -> list[int]:
+        root, fs = self._fs()
+        if not fs.exists(root):
+            return []
+        found = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
+                if fs.exists(st.getPath().suffix("/_SUCCESS")):
+                    found.append(int(name[len(_PREFIX):]))
+        return sorted(found)
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/{_PREFIX}{version}"
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest committed version (older than `before` if given); empty if none."""
+        versions = [v for v in self.committed_versions() if before is None or v < before]
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path(versions[-1]))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(version))
+
+
+def upsert_batch(table: VersionedTable,
+                 merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function writing version `epoch` = merge(previous, batch)."""
+
+    def run(batch: DataFrame, epoch: int) -> None:
+        previous = table.read(before=epoch)
+        table.write(merge(previous, batch), epoch)
+
+    return run
+
+
+def replace_keys(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merge that replaces every previous row whose key appears in the batch."""
+
+    def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
+        kept = previous.join(batch.select(*keys).distinct(), keys, "left_anti")
+        return kept.unionByName(batch.select(*previous.columns))
+
+    return merge
