@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from provmaster.functions.codes import is_ten_digits, npi_check_digit_ok, tin_status, type_label
-from provmaster.functions.text import normalize_name, postal_prefix
-from provmaster.operators import dedup, graph, rollups
+from provmaster.functions.text import normalize_name, postal_prefix, token_sorted_name
+from provmaster.operators import dedup, graph, rollups, simjoin
 from provmaster.plans import build as b
 from provmaster.plans.master import bridge_npi_taxonomy, dim_npi
 from provmaster.schemas import LIST_SEPARATOR, REGISTRY_COLUMNS, SLOT_COUNT, TIN_PRESENT
@@ -231,3 +231,34 @@ def parent_chain_roots(spark: SparkSession, folder: str) -> DataFrame:
     return roots.select(F.col("node").alias("npi"), F.col("root").alias("root_npi"),
                         F.col("depth").cast("long"))
 
+
+
+def name_clusters(snapshot: DataFrame, threshold: float = 88.0) -> DataFrame:
+    """Organizations of one postal prefix with similar names, joined transitively.
+
+    Nodes are organizations with a non-empty normalized name. Names that are identical
+    after token sorting are collapsed onto their smallest npi first (they score 100),
+    so a postal area full of repeats does not produce their pairs; the remaining
+    distinct names are paired by the exact prefix-filtered similarity join and joined
+    into connected components. Returns npi, cluster_id (smallest npi of the cluster),
+    cluster_size.
+    """
+    orgs = snapshot.where(F.col("entity_type") == "2").select(
+        "npi", postal_prefix("zip").alias("zip5"),
+        token_sorted_name("org_name").alias("name"))
+    nodes = orgs.where(F.col("name") != "")
+    reps = nodes.groupBy("zip5", "name").agg(F.min("npi").alias("rep"))
+    members = nodes.join(reps, ["zip5", "name"]).select("npi", "rep")
+    pairs = simjoin.similar_pairs(reps.select(F.col("rep").alias("id"),
+                                              F.col("zip5").alias("block"), "name"), threshold)
+    comps = graph.connected_components(pairs.select(F.col("id_a").alias("src"),
+                                                    F.col("id_b").alias("dst")))
+    labelled = (members.join(comps.select(F.col("node").alias("rep"), "component"), "rep", "left")
+                .select("npi", F.coalesce("component", "rep").alias("cluster_id")))
+    sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
+    return labelled.join(sizes, "cluster_id").select("npi", "cluster_id", "cluster_size")
+
+
+def org_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely duplicate organizations: same postal prefix, similar names, transitively."""
+    return name_clusters(merged_snapshot(src.registry(spark, folder)))

@@ -201,3 +201,49 @@ def test_unpivot_scans_registry_once(spark, sf001):
 def test_registry_filters_reach_the_scan(spark, sf001):
     plan = _plan(master.parquet_state_slice(spark, sf001))
     assert "PushedFilters: [IsNotNull(state), IsNotNull(entity_type), EqualTo(state,IL)" in plan
+
+
+def _brute_pairs(items, threshold):
+    out = {}
+    for i, (ia, ba, a) in enumerate(items):
+        for ib, bb, b in items[i + 1:]:
+            if ba != bb or len(a) + len(b) == 0:
+                continue
+            s = 200 * lcs_textbook(a, b) / (len(a) + len(b))
+            if s >= threshold:
+                out[(min(ia, ib), max(ia, ib))] = s
+    return out
+
+
+@pytest.mark.parametrize("threshold", [88.0, 70.0, 40.0])
+def test_similarity_join_equals_all_pairs(spark, threshold):
+    from provmaster.operators.simjoin import similar_pairs
+    rng = random.Random(11)
+    words = ["MERCY", "CLINIC", "CLINICAL", "VALLEY", "CENTER", "CENTRE", "A", "B", "ST",
+             "HOSPITAL", "HOSP", "X"]
+    items = []
+    for i in range(160):
+        name = " ".join(sorted(rng.choice(words) for _ in range(rng.randint(1, 4))))
+        items.append((f"{i:04d}", rng.choice(["11111", "22222", ""]), name))
+    items.append(("9998", "11111", "X"))
+    items.append(("9999", "11111", "X"))
+    df = spark.createDataFrame(items, "id string, block string, name string")
+    got = {(r.id_a, r.id_b): r.match_score for r in similar_pairs(df, threshold).collect()}
+    want = _brute_pairs(items, threshold)
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_org_name_clusters_equal_brute_force(spark, data_root):
+    from provmaster.functions.text import postal_prefix, token_sorted_name
+    folder = str(data_root / "odd")
+    snap = registry.merged_snapshot(master.src.registry(spark, folder))
+    nodes = [(r.npi, r.zip5, r.name) for r in snap.where("entity_type = '2'").select(
+        "npi", postal_prefix("zip").alias("zip5"), token_sorted_name("org_name").alias("name"))
+        .collect() if r.name]
+    pairs = _brute_pairs(nodes, 88.0)
+    expected = _union_find(list(pairs))
+    for npi, _, _ in nodes:
+        expected.setdefault(npi, (npi, 1))
+    got = {r.npi: (r.cluster_id, r.cluster_size) for r in registry.org_name_clusters(spark, folder).collect()}
+    assert got == expected
