@@ -7,8 +7,9 @@ least T = max(la, lb) - 1 - 2 * D bigrams (counting repeated bigrams by occurren
 With all bigrams in one global order (rarest first), two names sharing T bigrams must
 share one among the first n - T + 1 bigrams of each (prefix filtering, as in
 set-similarity joins). Each name therefore emits only its prefix bigrams, candidates
-are names meeting on a (block, bigram) key, and every candidate is verified with the
-exact LCS score. No pair reaching t is missed.
+are names meeting on a (block, bigram) key whose lengths can reach t and whose
+remaining bigrams after the shared one can still supply T (positional filtering), and
+every candidate is verified with the exact LCS score. No pair reaching t is missed.
 
 Names for which no positive T exists for some feasible partner length (a single
 character at t = 88) are paired with every name of their block whose length can reach
@@ -57,11 +58,21 @@ def similar_pairs(items: DataFrame, threshold: float, id_col: str = "id",
     order = Window.partitionBy("id").orderBy("freq", "gram", "k")
     prefix = (ranked.withColumn("r", F.row_number().over(order))
               .where(F.col("r") <= (F.col("len") - 1) - F.col("need") + 1)
-              .select("id", "block", "gram", "k"))
-    left = prefix.select(F.col("id").alias("id_a"), "block", "gram", "k")
-    right = prefix.select(F.col("id").alias("id_b"), "block", "gram", "k")
+              .select("id", "block", "gram", "k", "len", "r"))
+    left = prefix.select(F.col("id").alias("id_a"), "block", "gram", "k",
+                         F.col("len").alias("la"), F.col("r").alias("ra"))
+    right = prefix.select(F.col("id").alias("id_b"), "block", "gram", "k",
+                          F.col("len").alias("lb"), F.col("r").alias("rb"))
+    # Positional filter: at the first bigram two names share, the overlap can be at most
+    # 1 + the bigrams left after it in the shorter tail; it must reach the pair's need.
+    pair_need = (F.greatest("la", "lb") - 1 - 2 * F.floor(
+        (F.col("la") + F.col("lb")) * F.lit((100.0 - float(threshold)) / 100.0) + F.lit(1e-9)))
+    room = 1 + F.least(F.col("la") - 1 - F.col("ra"), F.col("lb") - 1 - F.col("rb"))
     filtered = (left.join(right, ["block", "gram", "k"])
-                .where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b"))
+                .where((F.col("id_a") < F.col("id_b"))
+                       & sim.may_reach(F.col("la"), F.col("lb"), threshold)
+                       & (room >= pair_need))
+                .select("id_a", "id_b"))
 
     loose = base.where((F.col("len") < 2) | (F.col("need") <= 0)).select("id", "block", "len")
     a_all = base.select(F.col("id").alias("o"), F.col("block").alias("ob"), F.col("len").alias("ol"))

@@ -247,3 +247,26 @@ def test_org_name_clusters_equal_brute_force(spark, data_root):
         expected.setdefault(npi, (npi, 1))
     got = {r.npi: (r.cluster_id, r.cluster_size) for r in registry.org_name_clusters(spark, folder).collect()}
     assert got == expected
+
+
+def test_specialty_model_learns_name_words(spark):
+    from provmaster.plans.models import held_out_accuracy, specialty_from_names
+    rng = random.Random(3)
+    # made-up organizations whose specialty follows one word of the name
+    kinds = {"DENTAL": "122300000X", "CARDIOLOGY": "207RC0000X", "PHARMACY": "333600000X",
+             "HOSPICE": "251G00000X"}
+    rows = []
+    for i in range(1200):
+        word = rng.choice(list(kinds))
+        name = f"{rng.choice(['North', 'South', 'Lake', 'Hill'])} {word.title()} {rng.choice(['LLC', 'Inc', 'Center'])}"
+        code = kinds[word] if i % 10 else None
+        rows.append((f"{i:010d}", "2", name, code))
+    rows.append(("9999999999", "2", None, "122300000X"))
+    dims = spark.createDataFrame(rows, "npi string, entity_type string, org_name string, "
+                                       "primary_taxonomy string")
+    pred = specialty_from_names(dims, min_df=1.0)
+    assert pred.count() == len(rows)
+    stats = held_out_accuracy(pred).first()
+    assert stats.test_rows > 100 and stats.accuracy > 0.95 and stats.accuracy > stats.baseline
+    unlabeled = pred.where("split = 'unlabeled'").collect()
+    assert unlabeled and all(r.predicted_taxonomy in kinds.values() for r in unlabeled)
