@@ -40,15 +40,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         offered = (both.join(labels, both["a"] == labels["node"])
                    .groupBy(both["b"].alias("node")).agg(F.min("label").alias("offer")))
         lowered = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
+                   .select("node", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("offer", "label")).alias("label")))
         parent = lowered.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jumped = (lowered.join(parent, lowered["label"] == parent["p"], "left")
-                  .select("node", F.least("label", F.coalesce("pl", "label")).alias("label")))
-        jumped = _cut(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        jumped = _cut(lowered.join(parent, lowered["label"] == parent["p"], "left")
+                      .select("node", "old",
+                              F.least("label", F.coalesce("pl", "label")).alias("label")))
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes, "label")

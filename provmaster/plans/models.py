@@ -1,14 +1,15 @@
-"""Learning jobs: predicting an organization's primary specialty from its name words."""
+"""Learning jobs: specialty from name words, and a learned facility-link decision."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provmaster.functions.text import name_tokens
+from provmaster.operators import linkage
 from provmaster.plans.master import dim_npi
 
 
@@ -68,3 +69,84 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
 def org_taxonomy_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Each organization's specialty predicted from its name words."""
     return specialty_from_names(dim_npi(spark, folder))
+
+
+LINK_FEATURES = ["match_score", "exact_name", "token_jaccard", "length_gap", "margin",
+                 "block_orgs"]
+
+
+def best_candidate_features(dim_ccn: DataFrame, dim_npi: DataFrame) -> DataFrame:
+    """Name-only evidence about each facility's best-scoring organization.
+
+    One row per facility with candidates: ccn, npi, match_score, and features: exact
+    equality of normalized names, Jaccard overlap of their token sets, relative length
+    gap, margin over the runner-up (the score itself when alone), and the log of the
+    organization count of the block. The runner-up comes from a rank-2 window that Spark
+    limits per partition before the shuffle.
+    """
+    pairs = linkage.scored_pairs(dim_ccn, dim_npi)
+    top2 = linkage.ranked(pairs, 2)
+    second = (top2.where(F.col("rank") == 2)
+              .select("ccn", F.col("match_score").alias("_second")))
+    best = top2.where(F.col("rank") == 1).join(second, "ccn", "left")
+    orgs = dim_npi.where(F.col("entity_type") == "2")
+    blocks = orgs.groupBy("zip5").agg(F.count(F.lit(1)).alias("_orgs"))
+    names = orgs.select("npi", name_tokens("org_name").alias("_ot"))
+    fac = dim_ccn.select("ccn", name_tokens("name").alias("_ft"))
+    rows = best.join(names, "npi").join(fac, "ccn").join(blocks, "zip5", "left")
+    fa, oa = F.array_join("_ft", " "), F.array_join("_ot", " ")
+    return rows.select(
+        "ccn", "npi", "match_score",
+        (fa == oa).cast("double").alias("exact_name"),
+        (F.size(F.array_intersect("_ft", "_ot")).cast("double")
+         / F.greatest(F.size(F.array_union("_ft", "_ot")), F.lit(1))).alias("token_jaccard"),
+        (F.abs(F.length(fa) - F.length(oa)).cast("double")
+         / F.greatest(F.length(fa) + F.length(oa), F.lit(1))).alias("length_gap"),
+        (F.col("match_score") - F.coalesce(F.col("_second"), F.lit(0.0))).alias("margin"),
+        F.log1p(F.coalesce(F.col("_orgs"), F.lit(0)).cast("double")).alias("block_orgs"))
+
+
+def link_model(features: DataFrame, reviews: DataFrame, test_percent: int = 30,
+               cutoff: float = 88.0) -> DataFrame:
+    """Learn when a facility's best candidate is the same entity, from reviewed links.
+
+    `reviews` holds (ccn, npi, is_match) for reviewed best candidates. Facilities are
+    split into training and test sets by a hash of the ccn; a logistic regression over
+    the name features is fitted on the training reviews. Every facility gets the model's
+    probability and decision next to the fixed-cutoff rule, so both can be compared on
+    the held-out reviews (see `link_model_quality`).
+
+    Returns ccn, npi, match_score, link_probability, model_link, cutoff_link, is_match
+    (NULL when unreviewed), split.
+    """
+    data = (features.join(reviews.select("ccn", "npi", F.col("is_match").cast("boolean")),
+                          ["ccn", "npi"], "left")
+            .withColumn("split", F.when(F.col("is_match").isNull(), F.lit("unreviewed"))
+                        .otherwise(_split(F.col("ccn"), test_percent))))
+    assembler = VectorAssembler(inputCols=LINK_FEATURES, outputCol="features")
+    train = assembler.transform(data.where(F.col("split") == "train")).withColumn(
+        "label", F.col("is_match").cast("double"))
+    model = LogisticRegression(maxIter=100, regParam=0.001).fit(train)
+    scored = model.transform(assembler.transform(data))
+    prob = vector_to_array("probability")[1]
+    return scored.select(
+        "ccn", "npi", "match_score", prob.alias("link_probability"),
+        (prob >= 0.5).alias("model_link"),
+        (F.col("match_score") >= F.lit(float(cutoff))).alias("cutoff_link"),
+        "is_match", "split")
+
+
+def link_model_quality(decisions: DataFrame) -> DataFrame:
+    """Precision, recall and accuracy of the model and of the fixed cutoff on test reviews."""
+    test = decisions.where(F.col("split") == "test")
+
+    def stats(col: str, name: str) -> list:
+        tp = F.count_if(F.col(col) & F.col("is_match"))
+        return [
+            (tp / F.greatest(F.count_if(F.col(col)), F.lit(1))).alias(f"{name}_precision"),
+            (tp / F.greatest(F.count_if(F.col("is_match")), F.lit(1))).alias(f"{name}_recall"),
+            F.avg((F.col(col) == F.col("is_match")).cast("double")).alias(f"{name}_accuracy"),
+        ]
+
+    return test.agg(F.count(F.lit(1)).alias("test_rows"), *stats("model_link", "model"),
+                    *stats("cutoff_link", "cutoff"))
