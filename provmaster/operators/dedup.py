@@ -1,20 +1,20 @@
 """Keyed deduplication that stays correct and balanced when one key is very hot.
 
-Picking "one row per key" is written as an aggregate of a struct, `max(struct(order...,
-row...))`. Spark aggregates partially before the shuffle, so a key that holds a third
-of all rows sends one row per map partition, not all its rows, to a single task. The
-struct carries every column, so the kept row is whole and the choice is deterministic:
-rerunning a task after a lost executor picks the same row.
+Picking "one row per key" is a rank-1 filter over a window ordered by the preference
+and then by every column. Spark applies the rank limit on the map side too, so a key
+that holds a third of all rows sends one row per map partition, not all its rows, to a
+single task. The order covers every column, so the choice is deterministic: rerunning
+a task after a lost executor picks the same row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROW = "__row"
+_RANK = "__rank"
 
 
 def pick_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] = (),
@@ -23,13 +23,15 @@ def pick_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
 
     `order` expressions are compared first, NULL below any value; remaining ties are
     broken by the row's own columns, so only whole repeats are ever interchangeable.
+    Written as a rank-1 filter over a window: Spark keeps one row per key and map
+    partition before the shuffle, so a key holding a third of all rows still moves one
+    row per partition.
     """
-    others = [c for c in df.columns if c not in keys]
-    fields = [o.alias(f"__o{i}") for i, o in enumerate(order)] + [F.col(f"`{c}`") for c in others]
-    picked = F.max(F.struct(*fields)) if largest else F.min(F.struct(*fields))
-    out = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(picked.alias(_ROW))
-    return out.select(*[F.col(f"`{c}`") if c in keys else F.col(f"{_ROW}.`{c}`").alias(c)
-                        for c in df.columns])
+    others = [F.col(f"`{c}`") for c in df.columns if c not in keys]
+    sort = [o.desc_nulls_last() if largest else o.asc_nulls_first()
+            for o in list(order) + others]
+    w = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*sort)
+    return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
 def registry_date(col: str) -> Column:
