@@ -2,7 +2,8 @@
 
 Each rollup is grouped before it is joined to the provider spine, so joins never fan
 out. Lists are collected with `collect_set` / `collect_list` (partial aggregation on the
-map side), sorted, and joined into text only at the end.
+map side), sorted, and joined into text only at the end; lists that can grow very long
+for one key are sorted in pieces first.
 """
 
 from __future__ import annotations
@@ -15,27 +16,31 @@ from provmaster.schemas import GAP_ROWS, LIST_SEPARATOR, TIN_PRESENT, TIN_SUPPRE
 SEP = LIST_SEPARATOR
 
 
-def _joined_sorted_set(col: str):
-    return F.array_join(F.array_sort(F.collect_set(col)), SEP)
-
-
 def _filled(col: str):
     return F.col(col).isNotNull() & (F.col(col) != "")
 
 
 def taxonomy_rollup(bridge: DataFrame) -> DataFrame:
     """Per npi: labels (code, '*' when primary) ordered by slot then label, and the
-    number of distinct codes. Repeats from repeated registry rows are kept."""
+    number of distinct codes. Repeats from repeated registry rows are kept.
+
+    Labels are first gathered per (npi, slot), so an npi repeated on very many registry
+    rows is sorted in up to fifteen parallel pieces; the pieces are then joined in slot
+    order.
+    """
     label = F.concat(F.col("taxonomy_code"), F.when(F.col("is_primary"), F.lit("*"))
                      .otherwise(F.lit("")))
-    entries = F.array_sort(F.collect_list(F.struct(F.col("slot"), label.alias("label"),
-                                                   F.col("taxonomy_code").alias("code"))))
-    grouped = bridge.groupBy("npi").agg(entries.alias("_e"))
+    per_slot = bridge.groupBy("npi", "slot").agg(
+        F.array_sort(F.collect_list(label)).alias("_l"),
+        F.collect_set("taxonomy_code").alias("_c"))
+    grouped = per_slot.groupBy("npi").agg(
+        F.array_sort(F.collect_list(F.struct("slot", F.array_join("_l", SEP).alias("s"))))
+        .alias("_e"),
+        F.array_distinct(F.flatten(F.collect_list("_c"))).alias("_codes"))
     return grouped.select(
         "npi",
-        F.array_join(F.transform("_e", lambda e: e["label"]), SEP).alias("all_taxonomies"),
-        F.size(F.array_distinct(F.transform("_e", lambda e: e["code"]))).cast("long")
-        .alias("taxonomy_count"),
+        F.array_join(F.transform("_e", lambda e: e["s"]), SEP).alias("all_taxonomies"),
+        F.size("_codes").cast("long").alias("taxonomy_count"),
     )
 
 
@@ -61,20 +66,38 @@ def outbound_rollup(rel: DataFrame, skip_blank_npis: bool = False) -> DataFrame:
     )
 
 
+def sorted_distinct_lists(pairs: DataFrame, key: str, value: str, prefix_chars: int = 4) -> DataFrame:
+    """Per key, its distinct values sorted by code point and joined, and their count.
+
+    Built in two levels so a very large key is not sorted in one task: values are first
+    grouped by (key, first `prefix_chars` characters), which removes repeats and sorts
+    each chunk in parallel; the chunks of a key are then concatenated in prefix order,
+    which is already the values' code-point order. Only the final joining of a key's
+    chunks, the output cell itself, happens in one place.
+    """
+    chunks = (pairs.where(F.col(value).isNotNull())
+              .groupBy(key, F.substring(value, 1, prefix_chars).alias("_p"))
+              .agg(F.array_sort(F.collect_set(value)).alias("_v")))
+    chunks = chunks.select(key, "_p", F.array_join("_v", SEP).alias("_s"),
+                           F.size("_v").alias("_n"))
+    per_key = chunks.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_p", "_s")))
+                                      .alias("_c"), F.sum("_n").cast("long").alias("count"))
+    return per_key.select(key, F.array_join(F.transform("_c", lambda c: c["_s"]), SEP)
+                          .alias("joined"), "count")
+
+
 def inbound_rollup(rel: DataFrame, skip_blank_npis: bool = False) -> DataFrame:
     """Per billing npi: distinct individual npis reassigning to it, and their count.
 
-    Edges are made distinct per (bill_npi, ind_npi) first, in a shuffle keyed by both
-    columns, so a very large organization's repeated edges are collapsed before its
-    group is assembled.
+    A few very large organizations receive a large share of all edges; their member
+    lists are assembled in two levels (see `sorted_distinct_lists`).
     """
     edges = rel.where(F.col("ind_npi").isNotNull() & F.col("bill_npi").isNotNull())
     if skip_blank_npis:
         edges = edges.where(F.col("ind_npi") != "")
-    pairs = edges.select("bill_npi", "ind_npi").distinct()
-    out = pairs.groupBy("bill_npi").agg(F.array_sort(F.collect_list("ind_npi")).alias("_n"))
-    return out.select("bill_npi", F.array_join("_n", SEP).alias("from_npis"),
-                      F.size("_n").cast("long").alias("in_count"))
+    lists = sorted_distinct_lists(edges.select("bill_npi", "ind_npi"), "bill_npi", "ind_npi")
+    return lists.select("bill_npi", F.col("joined").alias("from_npis"),
+                        F.col("count").alias("in_count"))
 
 
 def link_rollup(bridge_ccn: DataFrame) -> DataFrame:
