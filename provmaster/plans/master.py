@@ -94,7 +94,7 @@ def master_without_reassignments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def provider_master_build(spark: SparkSession, folder: str,
-                          formats: tuple[str, ...] = ("parquet", "csv")) -> DataFrame:
+                          formats: tuple[str, ...] = ("parquet",)) -> DataFrame:
     """Whole build: read the sources, publish the seven tables, return the report."""
     s = load(spark, folder)
     out = new_output_dir(spark, "provider_master_build")
