@@ -131,3 +131,32 @@ def match_score_quantiles(spark: SparkSession, folder: str,
 def link_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Per organization, aligned lists of its linked facilities, names and scores."""
     return rollups.link_rollup(bridge_ccn_npi(spark, folder))
+
+
+def normalized_address(col: str) -> F.Column:
+    """Upper-cased street or city text with runs of spaces collapsed; NULL stays NULL."""
+    return F.trim(F.regexp_replace(F.upper(F.col(col)), " +", " "))
+
+
+def address_links(dim_ccn: DataFrame, dim_npi: DataFrame) -> DataFrame:
+    """Facilities and organizations at the same street line and city in one postal prefix.
+
+    An equi-join on (zip5, street, city): the key is fine-grained, so even a dense postal
+    area splits into many small groups. Independent of names, it confirms or questions
+    name-based links. Rows with a NULL street or city never match.
+    """
+    fac = dim_ccn.select("ccn", F.col("name").alias("facility_name"), "zip5",
+                         normalized_address("addr").alias("_a"),
+                         normalized_address("city").alias("_c"))
+    org = dim_npi.where(F.col("entity_type") == "2").select(
+        "npi", "org_name", F.col("zip5").alias("_z"),
+        normalized_address("addr1").alias("_oa"), normalized_address("city").alias("_oc"))
+    joined = fac.join(org, (fac["zip5"] == org["_z"]) & (fac["_a"] == org["_oa"])
+                      & (fac["_c"] == org["_oc"]))
+    return joined.select("ccn", "facility_name", "npi", "org_name", "zip5")
+
+
+def facility_address_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Facility and organization pairs sharing postal prefix, street line and city."""
+    d_ccn, d_npi = _dims(spark, folder)
+    return address_links(d_ccn, d_npi)

@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 from provmaster.functions.text import name_tokens
 from provmaster.operators import linkage
 from provmaster.plans.master import dim_npi
+from provmaster.session import shared_dir
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    """Checkpoint to the shared folder: fitting passes over the data several times."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _split(npi: F.Column, test_percent: int) -> F.Column:
@@ -34,9 +41,9 @@ def specialty_from_names(dims: DataFrame, test_percent: int = 20, vocab_size: in
     """
     orgs = dims.where(F.col("entity_type") == "2").select(
         "npi", "org_name", "primary_taxonomy", name_tokens("org_name").alias("words"))
-    orgs = orgs.withColumn(
+    orgs = _cut(orgs.withColumn(
         "split", F.when(F.col("primary_taxonomy").isNull(), F.lit("unlabeled"))
-        .otherwise(_split(F.col("npi"), test_percent)))
+        .otherwise(_split(F.col("npi"), test_percent))))
     train = orgs.where(F.col("split") == "train")
     indexer = StringIndexer(inputCol="primary_taxonomy", outputCol="label",
                             handleInvalid="skip").fit(train)
@@ -119,10 +126,10 @@ def link_model(features: DataFrame, reviews: DataFrame, test_percent: int = 30,
     Returns ccn, npi, match_score, link_probability, model_link, cutoff_link, is_match
     (NULL when unreviewed), split.
     """
-    data = (features.join(reviews.select("ccn", "npi", F.col("is_match").cast("boolean")),
-                          ["ccn", "npi"], "left")
-            .withColumn("split", F.when(F.col("is_match").isNull(), F.lit("unreviewed"))
-                        .otherwise(_split(F.col("ccn"), test_percent))))
+    data = _cut(features.join(reviews.select("ccn", "npi", F.col("is_match").cast("boolean")),
+                              ["ccn", "npi"], "left")
+                .withColumn("split", F.when(F.col("is_match").isNull(), F.lit("unreviewed"))
+                            .otherwise(_split(F.col("ccn"), test_percent))))
     assembler = VectorAssembler(inputCols=LINK_FEATURES, outputCol="features")
     train = assembler.transform(data.where(F.col("split") == "train")).withColumn(
         "label", F.col("is_match").cast("double"))

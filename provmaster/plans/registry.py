@@ -11,7 +11,7 @@ from provmaster.operators import dedup, graph, rollups, simjoin
 from provmaster.plans import build as b
 from provmaster.plans.master import bridge_npi_taxonomy, dim_npi
 from provmaster.schemas import LIST_SEPARATOR, REGISTRY_COLUMNS, SLOT_COUNT, TIN_PRESENT
-from provmaster.session import new_output_dir
+from provmaster.session import new_output_dir, shared_dir
 from provmaster.sources import sinks
 from provmaster.sources import tables as src
 
@@ -248,6 +248,8 @@ def name_clusters(snapshot: DataFrame, threshold: float = 88.0) -> DataFrame:
         token_sorted_name("org_name").alias("name"))
     nodes = orgs.where(F.col("name") != "")
     reps = nodes.groupBy("zip5", "name").agg(F.min("npi").alias("rep"))
+    shared_dir(snapshot.sparkSession)
+    reps = reps.checkpoint(eager=True)
     members = nodes.join(reps, ["zip5", "name"]).select("npi", "rep")
     pairs = simjoin.similar_pairs(reps.select(F.col("rep").alias("id"),
                                               F.col("zip5").alias("block"), "name"), threshold)
