@@ -288,3 +288,18 @@ def test_link_model_learns_from_reviews(spark):
     decisions = link_model(features, spark.createDataFrame(reviews, "ccn string, npi string, is_match boolean"))
     q = link_model_quality(decisions).first()
     assert q.model_accuracy > 0.95 and q.model_accuracy > q.cutoff_accuracy
+
+
+def test_rank_limits_run_before_the_shuffle(spark, sf001):
+    for df in (master.dim_npi(spark, sf001), master.bridge_ccn_npi(spark, sf001)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_linking_broadcasts_small_facility_side_and_salts_otherwise(spark, sf001):
+    d_ccn, d_npi = master.dim_ccn(spark, sf001), master.dim_npi(spark, sf001)
+    small = linkage.scored_pairs(d_ccn, d_npi)._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in small.lower()
+    salted = linkage.scored_pairs(d_ccn, d_npi, broadcast_rows=0, salt_buckets=4)
+    text = salted._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in text
