@@ -1,9 +1,9 @@
 """Connected components and pointer chasing over edge tables, as iterated DataFrame jobs.
 
 No graph library and no driver-side traversal: each round is a pair of joins and a
-grouped minimum over the edge table, and the round's result is checkpointed to the
-shared checkpoint folder so the lineage stays one round deep and a lost executor only
-repeats the current round.
+grouped minimum over the edge table, and the round's result is written to the shared
+folder so the lineage stays one round deep and a lost executor only repeats the current
+round.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provmaster.session import shared_dir
+from provmaster.session import new_output_dir, remove_output_dir, shared_dir
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -19,36 +19,50 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _saved(df: DataFrame) -> tuple[DataFrame, str]:
+    """`df` written to a folder of its own and read back, with that folder."""
+    spark = df.sparkSession
+    folder = new_output_dir(spark, "components")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder), folder
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Undirected components of an edge table: node, component (smallest node), size.
 
-    Min-label propagation: every node starts with the smallest id among itself and its
-    neighbours; each round a node takes the smallest label among its neighbours, then
-    jumps to its label's label (shortcutting halves chains). Rounds stop when no label
-    changes. Labels only decrease and stay inside the component, so each node ends
-    with its component's smallest id. Hub nodes with very many edges are reduced by
-    the partial (map-side) minimum before any shuffle.
+    Every node starts with the smallest id among itself and its neighbours. Each round, a
+    node's smallest neighbouring label is offered to the node and to the node it is
+    labelled with, so whole labelled groups join at once instead of one node after the
+    other; then each node takes its label's label. Rounds stop when no label changes, and
+    grow with the logarithm of the longest chain rather than its length. Labels only
+    decrease and stay inside the component, so each node ends with its component's
+    smallest id. Hub nodes with very many edges are reduced by the partial (map-side)
+    minimum before any shuffle. A round's table is removed once the next is written.
     """
+    spark = edges.sparkSession
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = _cut(both)
-    labels = (both.groupBy("a").agg(F.min("b").alias("m"))
-              .select(F.col("a").alias("node"), F.least("a", "m").alias("label")))
-    labels = _cut(labels)
-    while True:
-        offered = (both.join(labels, both["a"] == labels["node"])
+    both, both_folder = _saved(
+        e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels, folder = _saved(both.groupBy("a").agg(F.min("b").alias("m")).select(
+        F.col("a").alias("node"), F.least("a", "m").alias("label"), F.lit(True).alias("moved")))
+    while not labels.where("moved").isEmpty():
+        nearest = (both.join(labels, both["a"] == labels["node"])
                    .groupBy(both["b"].alias("node")).agg(F.min("label").alias("offer")))
-        lowered = (labels.join(offered, "node", "left")
-                   .select("node", F.col("label").alias("old"),
-                           F.least("label", F.coalesce("offer", "label")).alias("label")))
+        offers = (labels.join(nearest, "node").where("offer < label")
+                  .select(F.inline(F.array(F.struct("node", "offer"),
+                                           F.struct(F.col("label").alias("node"), "offer"))))
+                  .groupBy("node").agg(F.min("offer").alias("offer")))
+        lowered = labels.join(offers, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", "offer").alias("label"))
         parent = lowered.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jumped = _cut(lowered.join(parent, lowered["label"] == parent["p"], "left")
-                      .select("node", "old",
-                              F.least("label", F.coalesce("pl", "label")).alias("label")))
-        labels = jumped.select("node", "label")
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            break
+        jumped = lowered.join(parent, lowered["label"] == parent["p"], "left").select(
+            "node", F.least("label", "pl").alias("label"),
+            (F.least("label", "pl") < F.col("old")).alias("moved"))
+        previous = folder
+        labels, folder = _saved(jumped)
+        remove_output_dir(spark, previous)
+    remove_output_dir(spark, both_folder)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes, "label")
             .select("node", F.col("label").alias("component"), F.col("size").cast("long")))

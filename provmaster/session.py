@@ -65,3 +65,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of a job, inside the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def remove_output_dir(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that `new_output_dir` named in this run, once nothing reads it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
