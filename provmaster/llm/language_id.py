@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provmaster.llm.corpus import byte_view
+from provmaster.llm.corpus import byte_view, small_batches
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
@@ -91,7 +91,7 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             langs = batch.column("lang").dictionary_encode()
             codes = langs.indices.to_numpy()
             for i, lang in enumerate(langs.dictionary.to_pylist()):
@@ -135,9 +135,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in small_batches(batches):
             known = batch.column("letters").to_numpy(zero_copy_only=False)
             best, score = np.full(len(known), -1), np.zeros(len(known))
             if model.languages:

@@ -14,10 +14,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from provmaster.llm.corpus import with_text
+from provmaster.llm.corpus import small_batches, with_text
 from provmaster.llm.word_table import marked_word_pieces
 
-ROWS_AT_ONCE = 512
 _MARKED = re.compile(" +[^ ]*")
 _SCHEMA = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())),
                      ("decoded", pa.string())])
@@ -44,21 +43,18 @@ def encode_and_decode(docs: DataFrame, model_path: str, id_col: str = "doc_id",
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = marked_word_pieces(model_path)
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(at, ROWS_AT_ONCE)
-                ends, ids, decoded = [0], [], []
-                for text in batch.column("text").to_pylist():
-                    found = [table[w] for w in _marked_words(text)]
-                    ids.append(b"".join([f[0] for f in found]))
-                    ends.append(ends[-1] + len(ids[-1]) // 4)
-                    decoded.append("".join([f[1] for f in found])[1:])
-                values = pa.Array.from_buffers(pa.int32(), ends[-1],
-                                               [None, pa.py_buffer(b"".join(ids))])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), lists, pa.array(decoded, pa.string())],
-                    schema=_SCHEMA)
+        for batch in small_batches(batches):
+            ends, ids, decoded = [0], [], []
+            for text in batch.column("text").to_pylist():
+                found = [table[w] for w in _marked_words(text)]
+                ids.append(b"".join([f[0] for f in found]))
+                ends.append(ends[-1] + len(ids[-1]) // 4)
+                decoded.append("".join([f[1] for f in found])[1:])
+            values = pa.Array.from_buffers(pa.int32(), ends[-1],
+                                           [None, pa.py_buffer(b"".join(ids))])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), lists, pa.array(decoded, pa.string())], schema=_SCHEMA)
 
     return with_text(docs, id_col, text_col).mapInArrow(
         encode, "doc_id long, ids array<int>, decoded string")
