@@ -37,7 +37,7 @@ def codewords(languages: int, seed: int = 0) -> np.ndarray:
     if languages <= 6:
         splits = range(1, 1 << max(0, languages - 1))
         bits = [[split >> i & 1 for split in splits] for i in range(languages)]
-        return 2 * np.array(bits, np.int64).reshape(languages, -1) - 1
+        return 2 * np.array(bits, np.int64).reshape(languages, len(splits)) - 1
     length = max(15, 10 * int(np.ceil(np.log2(languages))))
     half = np.where(np.arange(languages) % 2, 1, -1)
     rng = np.random.default_rng(seed)
@@ -75,8 +75,9 @@ class LanguageModel:
         """The best language's index for each padded text, and its probability-like score."""
         buckets, starts = _trigrams(column)
         lengths = np.diff(np.append(starts, len(buckets)))
-        margins = np.stack([np.add.reduceat(w[buckets], starts, dtype=np.float64)
-                            for w in self.weights], axis=1)
+        margins = np.zeros((len(starts), len(self.weights)))
+        for bit, weights in enumerate(self.weights):
+            margins[:, bit] = np.add.reduceat(weights[buckets], starts, dtype=np.float64)
         # Neighbouring trigrams overlap: a text's evidence grows slower than its length.
         margins /= np.sqrt(lengths)[:, None]
         losses = np.logaddexp(0, -margins[:, None, :] * self.codes[None]).sum(axis=2)

@@ -33,7 +33,7 @@ from provmaster.llm.corpus import byte_view, one_row_per_id, text_bytes, with_te
 WINDOW, ANCHOR = 50, 20
 SPREAD = WINDOW - ANCHOR          # places of an anchor in a window, less one
 AROUND = WINDOW + SPREAD          # bytes of all windows holding an anchor
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 CHUNK_BYTES = 2 << 20
 _A, _B, _C = (np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 _SURROUNDINGS = np.uint64((1 << 28) - 1)
@@ -322,7 +322,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = one_row_per_id(with_text(docs, id_col, text_col))
     total = text_bytes(docs)
     blocks = 1 + total // BLOCK_BYTES
-    buckets = 1 + total // (4 * BLOCK_BYTES)
+    buckets = 1 + total // (8 * BLOCK_BYTES)
     first = written(
         _first_digits(docs, buckets).groupBy("bucket").applyInPandas(
             lambda rows: _decide_first(rows, blocks),

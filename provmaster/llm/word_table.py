@@ -63,7 +63,7 @@ class _WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
-        self.plain = WordTable(self._plain, 600_000)
+        self.plain = WordTable(self._plain, 400_000)
 
     def _plain(self, word: str) -> bytes:
         if not word.isascii():
@@ -85,7 +85,7 @@ class _WordEncoder:
 
 
 @functools.lru_cache(maxsize=1)
-def word_ids(path: str, most: int = 600_000) -> WordTable:
+def word_ids(path: str, most: int = 250_000) -> WordTable:
     """The worker's table of words and their ids for the tokenizer file at `path`."""
     table = WordTable(_WordEncoder(path), most)
     table[""] = b""
@@ -93,7 +93,7 @@ def word_ids(path: str, most: int = 600_000) -> WordTable:
 
 
 @functools.lru_cache(maxsize=1)
-def marked_word_pieces(path: str, most: int = 600_000) -> WordTable:
+def marked_word_pieces(path: str, most: int = 500_000) -> WordTable:
     """The worker's table of marked words: text after a white-space marker -> (ids, text).
 
     Ids are little-endian 32-bit bytes; the text is what the ids decode to, marker
