@@ -54,7 +54,7 @@ def primary_taxonomy(columns: list[str], slot_count: int) -> Column:
 
 def is_ten_digits(npi: Column | str) -> Column:
     """True when the id is exactly ten ASCII digits."""
-    return F.coalesce(_c(npi).rlike(r"^[0-9]{10}$"), F.lit(False))
+    return F.coalesce(_c(npi).rlike(r"^[0-9]{10}\z"), F.lit(False))
 
 
 def npi_check_digit_ok(npi: Column | str) -> Column:

@@ -48,14 +48,16 @@ def outbound_rollup(rel: DataFrame, skip_blank_npis: bool = False) -> DataFrame:
     """Per individual npi: distinct billing npis, distinct billing names, and their count.
 
     The two lists are sorted independently and do not line up. Names that are NULL or ''
-    are skipped; with `skip_blank_npis`, '' billing npis are skipped too.
+    are skipped; with `skip_blank_npis`, '' billing npis are skipped too, though not the
+    names beside them.
     """
     edges = rel.where(F.col("ind_npi").isNotNull() & F.col("bill_npi").isNotNull())
+    billing = F.col("bill_npi")
     if skip_blank_npis:
-        edges = edges.where(F.col("bill_npi") != "")
+        billing = F.when(billing != "", billing)
     named = F.when(_filled("bill_org_name"), F.col("bill_org_name"))
     out = edges.groupBy("ind_npi").agg(
-        F.array_sort(F.collect_set("bill_npi")).alias("_npis"),
+        F.array_sort(F.collect_set(billing)).alias("_npis"),
         F.array_sort(F.collect_set(named)).alias("_orgs"),
     )
     return out.select(

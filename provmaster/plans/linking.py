@@ -116,16 +116,29 @@ def zip_block_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_score_quantiles(spark: SparkSession, folder: str,
                           quantiles: tuple[float, ...] = QUANTILES) -> DataFrame:
-    """Approximate quantiles of all candidate-pair scores, each an observed score.
+    """Quantiles of all candidate-pair scores, each an observed score.
 
-    A mergeable quantile sketch with relative rank error 1/10000 is built per partition
-    and merged, so no pair is sorted or collected.
+    The score returned for q is the smallest one that at least a share q of all scores
+    doesn't exceed, or, if ties carry that share over q + 0.01, the largest smaller score
+    with a share of at least q - 0.01, if there is one. Pairs are counted per score first;
+    only those counts are put in order.
     """
     d_ccn, d_npi = _dims(spark, folder)
     pairs = linkage.scored_pairs(d_ccn, d_npi)
-    sketch = pairs.agg(F.percentile_approx("match_score", list(quantiles), 10000).alias("s"))
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    return sketch.select(F.inline(F.arrays_zip(qs.alias("quantile"), F.col("s").alias("score"))))
+    counts = pairs.groupBy("match_score").agg(F.count(F.lit(1)).alias("n"))
+    up_to = Window.orderBy("match_score").rowsBetween(Window.unboundedPreceding, 0)
+    shares = counts.select("match_score", (F.sum("n").over(up_to)
+                                           / F.sum("n").over(Window.partitionBy())).alias("share"))
+    slack = F.lit(0.01 + 1e-12)
+    wanted = shares.select("match_score", "share", F.explode(
+        F.array(*[F.lit(float(q)) for q in quantiles])).alias("quantile"))
+    at_least = F.min(F.when(F.col("share") >= F.col("quantile"), F.struct("match_score", "share")))
+    below = F.max(F.when((F.col("share") < F.col("quantile"))
+                         & (F.col("share") >= F.col("quantile") - slack), F.col("match_score")))
+    return (wanted.groupBy("quantile").agg(at_least.alias("up"), below.alias("down"))
+            .select("quantile", F.when(F.col("up.share") > F.col("quantile") + slack,
+                                       F.coalesce("down", "up.match_score"))
+                    .otherwise(F.col("up.match_score")).alias("score")))
 
 
 def link_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +147,8 @@ def link_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalized_address(col: str) -> F.Column:
-    """Upper-cased street or city text with runs of spaces collapsed; NULL stays NULL."""
-    return F.trim(F.regexp_replace(F.upper(F.col(col)), " +", " "))
+    """Upper-cased street or city text with runs of spaces collapsed; NULL if blank."""
+    return F.nullif(F.trim(F.regexp_replace(F.upper(F.col(col)), " +", " ")), F.lit(""))
 
 
 def address_links(dim_ccn: DataFrame, dim_npi: DataFrame) -> DataFrame:
@@ -143,7 +156,7 @@ def address_links(dim_ccn: DataFrame, dim_npi: DataFrame) -> DataFrame:
 
     An equi-join on (zip5, street, city): the key is fine-grained, so even a dense postal
     area splits into many small groups. Independent of names, it confirms or questions
-    name-based links. Rows with a NULL street or city never match.
+    name-based links. Rows with a NULL or blank street or city never match.
     """
     fac = dim_ccn.select("ccn", F.col("name").alias("facility_name"), "zip5",
                          normalized_address("addr").alias("_a"),

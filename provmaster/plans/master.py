@@ -9,7 +9,7 @@ from provmaster.plans import build as b
 from provmaster.plans.sources import load
 from provmaster.schemas import DEFAULT_LINK_THRESHOLD, MASTER_COLUMNS
 from provmaster.session import new_output_dir
-from provmaster.sources import sinks
+from provmaster.sources import csv, sinks
 from provmaster.sources import tables as src
 from provmaster.sources.csv import read_csv_text
 
@@ -59,10 +59,10 @@ def bridge_ccn_npi_exact(spark: SparkSession, folder: str) -> DataFrame:
 def tables(spark: SparkSession, folder: str, current: bool = False,
            with_reassignments: bool = True) -> dict[str, DataFrame]:
     """The seven tables of a folder, lazily; `current` builds from the merged snapshot."""
-    s = load(spark, folder)
+    s = load(spark, folder, with_reassignments)
     registry = b.current_registry(s.registry) if current else s.registry
     return b.build_tables(registry, s.enrollments,
-                          s.reassignments if with_reassignments else None, s.facilities,
+                          s.reassignments, s.facilities,
                           assume_unique=current)
 
 
@@ -94,10 +94,15 @@ def master_without_reassignments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def provider_master_build(spark: SparkSession, folder: str,
-                          formats: tuple[str, ...] = ("parquet",)) -> DataFrame:
-    """Whole build: read the sources, publish the seven tables, return the report."""
-    s = load(spark, folder)
-    out = new_output_dir(spark, "provider_master_build")
+                          formats: tuple[str, ...] = ("parquet",), out_dir: str | None = None,
+                          with_reassignments: bool = True) -> DataFrame:
+    """Whole build: read the sources, publish the seven tables, return the report.
+
+    The tables are written under `out_dir`, replacing those of an earlier build there;
+    without one, in a new folder of the shared folder.
+    """
+    s = load(spark, folder, with_reassignments)
+    out = out_dir or new_output_dir(spark, "provider_master_build")
     published = b.build(spark, s.registry, s.enrollments, s.reassignments, s.facilities,
                         out, formats)
     return published["coverage_report"]
@@ -138,3 +143,40 @@ def parquet_state_slice(spark: SparkSession, folder: str, state: str = "IL") ->
     sinks.write_parquet(provider_master(spark, folder), out)
     return (spark.read.parquet(out)
             .where((F.col("state") == F.lit(state)) & (F.col("entity_type") == "2")))
+
+
+def build_from_files(spark: SparkSession, registry: str | list[str],
+                     enrollments: str | list[str], facilities: str | list[str], out_dir: str,
+                     reassignments: str | list[str] | None = None,
+                     headers: dict[str, dict[str, str]] | None = None,
+                     formats: tuple[str, ...] = ("parquet",),
+                     threshold: float = DEFAULT_LINK_THRESHOLD,
+                     assume_unique: bool = False) -> dict[str, DataFrame]:
+    """Build the seven tables from the sources' header CSV files and publish them.
+
+    Each source is given as paths of files, folders or globs; reassignments may be left
+    out. `headers` maps a source's name to its own map from canonical names to headers.
+    Tables of an earlier build in `out_dir` are replaced. `assume_unique` trusts the
+    registry to hold one row per npi.
+    """
+    own = lambda name: {"headers": headers[name]} if headers and name in headers else {}
+    return b.build(
+        spark, csv.read_registry_csv(spark, registry, **own("registry")),
+        csv.read_enrollment_csv(spark, enrollments, **own("enrollments")),
+        csv.read_reassignment_csv(spark, reassignments, **own("reassignments"))
+        if reassignments else None,
+        csv.read_facility_csv(spark, facilities, **own("facilities")),
+        out_dir, formats, threshold, assume_unique)
+
+
+def facility_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """Practitioners behind each facility: those reassigning to its linked organization."""
+    t = tables(spark, folder, current=True)
+    people = t["dim_npi"].select(F.col("npi").alias("ind_npi"), "individual_name",
+                                 "primary_taxonomy")
+    members = (t["rel_reassignment"].where("ind_npi <> '' and bill_npi <> ''")
+               .select(F.col("bill_npi").alias("org_npi"), "ind_npi").distinct())
+    links = t["bridge_ccn_npi"].withColumnRenamed("npi", "org_npi")
+    return (links.join(members, "org_npi").join(people, "ind_npi", "left")
+            .select("ccn", "facility_name", "org_npi", "match_score", "ind_npi",
+                    "individual_name", "primary_taxonomy"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +26,13 @@ def _split(npi: F.Column, test_percent: int) -> F.Column:
         .otherwise(F.lit("train"))
 
 
-def specialty_from_names(dims: DataFrame, test_percent: int = 20, vocab_size: int = 1 << 14,
-                         min_df: float = 2.0, smoothing: float = 1.0) -> DataFrame:
+def specialty_from_names(dims: DataFrame, test_percent: int = 20, buckets: int = 1 << 15,
+                         smoothing: float = 1.0) -> DataFrame:
     """Multinomial naive Bayes over name words, trained on organizations with a specialty.
 
-    Words are the normalized name tokens (noise words dropped). The vocabulary keeps the
-    `vocab_size` most frequent words seen in at least `min_df` training names; the
-    model has one weight per (specialty, word). Training is a single distributed
+    Words are the normalized name tokens (noise words dropped). Each word, however
+    rare, is hashed to one of `buckets` features, so no vocabulary is gathered; the model
+    has one weight per (specialty, feature). Training is a single distributed
     aggregation; the fitted model is small enough to ship to every task.
 
     Returns one row per organization: npi, org_name, primary_taxonomy (known, may be
@@ -47,8 +47,7 @@ def specialty_from_names(dims: DataFrame, test_percent: int = 20, vocab_size: in
     train = orgs.where(F.col("split") == "train")
     indexer = StringIndexer(inputCol="primary_taxonomy", outputCol="label",
                             handleInvalid="skip").fit(train)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size,
-                                 minDF=min_df).fit(train)
+    vectorizer = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
     model = NaiveBayes(modelType="multinomial", smoothing=smoothing).fit(
         indexer.transform(vectorizer.transform(train)))
     scored = model.transform(vectorizer.transform(orgs))

@@ -264,3 +264,14 @@ def name_clusters(snapshot: DataFrame, threshold: float = 88.0) -> DataFrame:
 def org_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Likely duplicate organizations: same postal prefix, similar names, transitively."""
     return name_clusters(merged_snapshot(src.registry(spark, folder)))
+
+
+def replacement_npi_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """Each replaced npi, followed to the npi that finally stands for it; cycles give NULL."""
+    snapshot = merged_snapshot(src.registry(spark, folder))
+    links = snapshot.select("npi", F.nullif(F.trim("replacement_npi"), F.lit("")).alias("next"))
+    ends = graph.follow_to_root(links, "npi", "next")
+    known = snapshot.select(F.col("npi").alias("root"), F.lit(True).alias("known"))
+    return ends.join(known, "root", "left").select(
+        F.col("node").alias("npi"), F.col("root").alias("final_npi"), F.col("depth").alias("steps"),
+        F.when(F.col("root").isNotNull(), F.coalesce("known", F.lit(False))).alias("in_registry"))

@@ -13,15 +13,18 @@ from provmaster.sources import tables as src
 class Sources:
     registry: DataFrame
     enrollments: DataFrame
-    reassignments: DataFrame
+    reassignments: DataFrame | None
     facilities: DataFrame
 
 
-def load(spark: SparkSession, folder: str) -> Sources:
-    """Registry, enrollments, reassignments and facilities under canonical names."""
+def load(spark: SparkSession, folder: str, with_reassignments: bool = True) -> Sources:
+    """Registry, enrollments, reassignments and facilities under canonical names.
+
+    Without reassignments, that table isn't looked for.
+    """
     return Sources(
         registry=src.registry(spark, folder),
         enrollments=src.enrollments(spark, folder),
-        reassignments=src.reassignments(spark, folder),
+        reassignments=src.reassignments(spark, folder) if with_reassignments else None,
         facilities=src.facilities(spark, folder),
     )

@@ -70,7 +70,7 @@ FACILITY_HEADERS: dict[str, str] = {
 
 # Key columns: a source without them cannot be built and is an error.
 REGISTRY_KEYS = ("npi",)
-ENROLLMENT_KEYS = ("enrollment_id",)
+ENROLLMENT_KEYS = ("npi", "enrollment_id")
 REASSIGNMENT_KEYS = ("reasgn_enrollment_id", "rcv_enrollment_id")
 FACILITY_KEYS = ("ccn",)
 

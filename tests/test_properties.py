@@ -122,10 +122,10 @@ def test_quantiles_within_rank_error(spark, sf001):
     n = len(scores)
     for q, s in linking.match_score_quantiles(spark, sf001).collect():
         assert s in scores
-        below = sum(1 for x in scores if x < s)
-        upto = sum(1 for x in scores if x <= s)
-        # tied scores share one value, so the ranks the value covers must meet the window
-        assert below <= (q + 0.01) * n and upto >= (q - 0.01) * n
+        ranks = {x: sum(1 for y in scores if y <= x) for x in set(scores)}
+        inside = {x for x, rank in ranks.items() if (q - 0.01) * n <= rank <= (q + 0.01) * n}
+        # where ties leave no score in the window, the tied value that spans it is meant
+        assert s in inside if inside else s == min(x for x, r in ranks.items() if r >= q * n)
 
 
 def _union_find(edges):
@@ -264,7 +264,7 @@ def test_specialty_model_learns_name_words(spark):
     rows.append(("9999999999", "2", None, "122300000X"))
     dims = spark.createDataFrame(rows, "npi string, entity_type string, org_name string, "
                                        "primary_taxonomy string")
-    pred = specialty_from_names(dims, min_df=1.0)
+    pred = specialty_from_names(dims)
     assert pred.count() == len(rows)
     stats = held_out_accuracy(pred).first()
     assert stats.test_rows > 100 and stats.accuracy > 0.95 and stats.accuracy > stats.baseline
