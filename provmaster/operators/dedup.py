@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANK = "__rank"
+RECENCY = ["_updated", "_release", "_digest"]
 
 
 def pick_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] = (),
@@ -34,25 +35,39 @@ def pick_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
-def registry_date(col: str) -> Column:
+def registry_date(col: Column | str) -> Column:
     """A registry MM/DD/YYYY date; NULL when missing or unreadable."""
-    return F.try_to_date(F.col(col), "MM/dd/yyyy")
+    return F.try_to_date(col, "MM/dd/yyyy")
 
 
-def latest_per_key(df: DataFrame, key: str = "npi", updated: str = "last_update",
-                   release: str = "source_file") -> DataFrame:
-    """The current row per key: latest update date, then greatest release file name.
+def with_recency(registry: DataFrame) -> DataFrame:
+    """Registry rows with the `RECENCY` columns that rank an npi's rows.
+
+    They are the update date (NULL when missing or unreadable), the release file's name and
+    a digest of the whole row, so that the order is total without carrying every column.
+    """
+    present = lambda c: F.col(c) if c in registry.columns else F.lit(None).cast("string")
+    values = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("\x01"))
+              for c in sorted(registry.columns)]
+    return registry.select("*", *[c.alias(n) for n, c in zip(RECENCY, [
+        registry_date(present("last_update")), present("source_file"),
+        F.md5(F.concat_ws("\x1f", *values))])])
+
+
+def newest_per_key(rows: DataFrame, keys: Sequence[str] = ("npi",)) -> DataFrame:
+    """One row per key: the last by the `RECENCY` columns, which it must hold."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in RECENCY])
+    return rows.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
+
+
+def latest_per_key(registry: DataFrame, key: str = "npi") -> DataFrame:
+    """The current whole row per key: latest update date, then greatest release file name.
 
     Unreadable or missing dates rank earliest, so a late row carrying an older date never
     replaces a newer one, and applying the same files twice or in another order gives
     the same result.
     """
-    order = []
-    if updated in df.columns:
-        order.append(registry_date(updated))
-    if release in df.columns:
-        order.append(F.col(release))
-    return pick_row_per_key(df, [key], order, largest=True)
+    return newest_per_key(with_recency(registry), [key]).select(*registry.columns)
 
 
 def smallest_name_per_key(df: DataFrame, key: str = "ccn", name: str = "name") -> DataFrame:

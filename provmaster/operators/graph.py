@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provmaster.session import new_output_dir, remove_output_dir, shared_dir
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from provmaster.session import checkpointed, new_output_dir, remove_output_dir
 
 
 def _saved(df: DataFrame) -> tuple[DataFrame, str]:
@@ -80,13 +75,13 @@ def follow_to_root(links: DataFrame, node: str = "node", parent: str = "parent")
     """
     l = links.select(F.col(node).alias("n"), F.col(parent).alias("p")).where(
         F.col("n").isNotNull() & F.col("p").isNotNull()).distinct()
-    l = _cut(l)
+    l = checkpointed(l)
     total = l.count()
     has_parent = l.select(F.col("n").alias("hp"))
     state = (l.join(has_parent, l["p"] == has_parent["hp"], "left")
              .select("n", F.col("p").alias("anc"), F.lit(1).cast("long").alias("dist"),
                      F.col("hp").isNull().alias("done")))
-    state = _cut(state)
+    state = checkpointed(state)
     while True:
         open_rows = state.where(~F.col("done") & (F.col("dist") <= total)).limit(1).count()
         if open_rows == 0:
@@ -100,7 +95,7 @@ def follow_to_root(links: DataFrame, node: str = "node", parent: str = "parent")
             F.when(advance, F.col("sanc")).otherwise(F.col("anc")).alias("anc"),
             F.when(advance, F.col("dist") + F.col("sdist")).otherwise(F.col("dist")).alias("dist"),
             F.when(advance, F.col("sdone")).otherwise(F.col("done")).alias("done"))
-        state = _cut(state)
+        state = checkpointed(state)
     return state.select(
         F.col("n").alias("node"),
         F.when(F.col("done"), F.col("anc")).alias("root"),

@@ -102,6 +102,20 @@ def scored_pairs(dim_ccn: DataFrame, dim_npi: DataFrame, threshold: float | None
                         "org_name", score.alias("match_score"))
 
 
+def with_name_score(rows: DataFrame, left: str, right: str, score: str) -> DataFrame:
+    """`rows` with the token-sort score of two name columns, 0 to 100, as column `score`.
+
+    Filter by the score only after a checkpoint: a filter pushed below these steps would
+    repeat each of them wherever the next one uses it.
+    """
+    names = (rows.withColumn("_a", token_sorted_name(left)).withColumn("_b", token_sorted_name(right))
+             .withColumn("_ai", sim.char_indices("_a")).withColumn("_bi", sim.char_indices("_b"))
+             .withColumn("_masks", sim.pattern_masks("_ai"))
+             .withColumn("_la", F.length("_a")).withColumn("_lb", F.length("_b")))
+    value = sim.ratio(sim.lcs_length("_la", "_masks", "_bi"), F.col("_la"), F.col("_lb"))
+    return names.withColumn(score, value).select(*rows.columns, score)
+
+
 def ranked(pairs: DataFrame, k: int) -> DataFrame:
     """The k best candidates per facility: score descending, then smallest npi.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from provmaster.functions.codes import primary_taxonomy, tin_status, type_label
@@ -27,7 +27,10 @@ from provmaster.sources import tables as src
 
 
 def standardize_registry(registry: DataFrame, slot_count: int = SLOT_COUNT) -> DataFrame:
-    """The dim_npi columns derived from each registry row on its own (no row is dropped)."""
+    """The dim_npi columns derived from each registry row on its own (no row is dropped).
+
+    Columns that rank an npi's rows are kept where given.
+    """
     cols = registry.columns
 
     def passthrough(name: str):
@@ -44,6 +47,7 @@ def standardize_registry(registry: DataFrame, slot_count: int = SLOT_COUNT) -> D
         postal_prefix(passthrough("zip")).alias("zip5"),
         primary_taxonomy(cols, slot_count).alias("primary_taxonomy"),
         tin_status(passthrough("ein")).alias("tin_status"),
+        *[c for c in dedup.RECENCY if c in cols],
     )
 
 
@@ -57,11 +61,35 @@ def dim_npi(registry: DataFrame, assume_unique: bool = False,
     """Provider identity dimension, one row per npi.
 
     Of an npi's several rows the most recently updated one is kept (all values from that
-    row). `assume_unique` trusts the source to hold one row per npi and keeps every row,
-    skipping the shuffle.
+    row). Rows are reduced to the columns of the dimension before they are shuffled.
+    `assume_unique` trusts the source to hold one row per npi and keeps every row, skipping
+    the shuffle.
+    """
+    if assume_unique:
+        return standardize_registry(registry, slot_count).select(*DIM_NPI_COLUMNS)
+    rows = standardize_registry(dedup.with_recency(registry), slot_count)
+    return dedup.newest_per_key(rows).select(*DIM_NPI_COLUMNS)
+
+
+def provider_versions(registry: DataFrame, slot_count: int = SLOT_COUNT) -> DataFrame:
+    """Each npi's successive identities over all releases, with the dates they held.
+
+    Every update date of an npi gives one state: the row of the greatest release name with
+    that date; missing and unreadable dates together are one state before all others.
+    Successive equal states are one version. Adds to the dim_npi columns: version (from 1),
+    valid_from, valid_to (NULL for the last) and is_current.
     """
-    rows = registry if assume_unique else current_registry(registry)
-    return standardize_registry(rows, slot_count).select(*DIM_NPI_COLUMNS)
+    rows = standardize_registry(dedup.with_recency(registry), slot_count)
+    states = (dedup.newest_per_key(rows, ["npi", "_updated"])
+              .withColumnRenamed("_updated", "valid_from"))
+    by_date = Window.partitionBy("npi").orderBy(F.col("valid_from").asc_nulls_first())
+    identity = F.struct(*DIM_NPI_COLUMNS)
+    versions = (states.withColumn("_same", identity.eqNullSafe(F.lag(identity).over(by_date)))
+                .where(~F.col("_same")))
+    return versions.select(
+        *DIM_NPI_COLUMNS, F.row_number().over(by_date).alias("version"), "valid_from",
+        F.lead("valid_from").over(by_date).alias("valid_to"),
+        F.lead(F.lit(False), 1, True).over(by_date).alias("is_current"))
 
 
 def bridge_npi_taxonomy(registry: DataFrame, slot_count: int = SLOT_COUNT) -> DataFrame:

@@ -5,19 +5,15 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from provmaster.functions.text import name_tokens
+from provmaster.functions.text import name_tokens, normalize_name
 from provmaster.operators import linkage
-from provmaster.plans.master import dim_npi
-from provmaster.session import shared_dir
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Checkpoint to the shared folder: fitting passes over the data several times."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from provmaster.plans.master import dim_ccn, dim_npi
+from provmaster.schemas import DEFAULT_LINK_THRESHOLD
+from provmaster.session import checkpointed
+from provmaster.sources.tables import read_table
 
 
 def _split(npi: F.Column, test_percent: int) -> F.Column:
@@ -26,36 +22,44 @@ def _split(npi: F.Column, test_percent: int) -> F.Column:
         .otherwise(F.lit("train"))
 
 
-def specialty_from_names(dims: DataFrame, test_percent: int = 20, buckets: int = 1 << 15,
-                         smoothing: float = 1.0) -> DataFrame:
-    """Multinomial naive Bayes over name words, trained on organizations with a specialty.
-
-    Words are the normalized name tokens (noise words dropped). Each word, however
-    rare, is hashed to one of `buckets` features, so no vocabulary is gathered; the model
-    has one weight per (specialty, feature). Training is a single distributed
-    aggregation; the fitted model is small enough to ship to every task.
+def predicted_specialties(train: DataFrame, rows: DataFrame, buckets: int = 1 << 15,
+                          smoothing: float = 1.0) -> DataFrame:
+    """`rows` with predicted_taxonomy and confidence, by naive Bayes over their `words`.
 
-    Returns one row per organization: npi, org_name, primary_taxonomy (known, may be
-    NULL), predicted_taxonomy, confidence (posterior of the prediction), split
-    ('train', 'test' or 'unlabeled').
+    `train` holds words and primary_taxonomy. Each word, however rare, is hashed to one of
+    `buckets` features, so no vocabulary is gathered; the model has one weight per
+    (specialty, feature). Training is a single distributed aggregation; the fitted model is
+    small enough to ship to every task. Without training rows both columns are NULL.
     """
-    orgs = dims.where(F.col("entity_type") == "2").select(
-        "npi", "org_name", "primary_taxonomy", name_tokens("org_name").alias("words"))
-    orgs = _cut(orgs.withColumn(
-        "split", F.when(F.col("primary_taxonomy").isNull(), F.lit("unlabeled"))
-        .otherwise(_split(F.col("npi"), test_percent))))
-    train = orgs.where(F.col("split") == "train")
+    if train.isEmpty():
+        return rows.withColumns({"predicted_taxonomy": F.lit(None).cast("string"),
+                                 "confidence": F.lit(None).cast("double")})
     indexer = StringIndexer(inputCol="primary_taxonomy", outputCol="label",
                             handleInvalid="skip").fit(train)
     vectorizer = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
     model = NaiveBayes(modelType="multinomial", smoothing=smoothing).fit(
         indexer.transform(vectorizer.transform(train)))
-    scored = model.transform(vectorizer.transform(orgs))
     back = IndexToString(inputCol="prediction", outputCol="predicted_taxonomy",
                          labels=indexer.labels)
-    return back.transform(scored).select(
-        "npi", "org_name", "primary_taxonomy", "predicted_taxonomy",
-        F.array_max(vector_to_array("probability")).alias("confidence"), "split")
+    return back.transform(model.transform(vectorizer.transform(rows))).select(
+        *rows.columns, "predicted_taxonomy",
+        F.array_max(vector_to_array("probability")).alias("confidence"))
+
+
+def specialty_from_names(dims: DataFrame, test_percent: int = 20) -> DataFrame:
+    """Specialties predicted from name words, trained on organizations that have one.
+
+    Words are the normalized name tokens (noise words dropped). Returns one row per
+    organization: npi, org_name, primary_taxonomy (known, may be NULL), predicted_taxonomy,
+    confidence (posterior of the prediction), split ('train', 'test' or 'unlabeled').
+    """
+    orgs = dims.where(F.col("entity_type") == "2").select(
+        "npi", "org_name", "primary_taxonomy", name_tokens("org_name").alias("words"))
+    orgs = checkpointed(orgs.withColumn(
+        "split", F.when(F.col("primary_taxonomy").isNull(), F.lit("unlabeled"))
+        .otherwise(_split(F.col("npi"), test_percent))))
+    return predicted_specialties(orgs.where(F.col("split") == "train"), orgs).select(
+        "npi", "org_name", "primary_taxonomy", "predicted_taxonomy", "confidence", "split")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
@@ -77,82 +81,144 @@ def org_taxonomy_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return specialty_from_names(dim_npi(spark, folder))
 
 
-LINK_FEATURES = ["match_score", "exact_name", "token_jaccard", "length_gap", "margin",
-                 "block_orgs"]
+def trade_name_examples(trade_names: DataFrame, dims: DataFrame) -> DataFrame:
+    """Organizations with a specialty and a trade name: npi, primary_taxonomy, words.
+
+    `words` are the distinct words of all the npi's trade names that hold a letter or digit.
+    Names are reduced to distinct words before any npi's are gathered.
+    """
+    named = trade_names.where(F.col("trade_name").rlike(r"[\p{L}\p{N}]"))
+    words = (named.select("npi", F.explode_outer(name_tokens("trade_name")).alias("word"))
+             .distinct().groupBy("npi").agg(F.collect_list("word").alias("words")))
+    known = dims.where((F.col("entity_type") == "2") & (F.col("primary_taxonomy") != ""))
+    return known.select("npi", "primary_taxonomy").join(words, "npi")
 
 
-def best_candidate_features(dim_ccn: DataFrame, dim_npi: DataFrame) -> DataFrame:
-    """Name-only evidence about each facility's best-scoring organization.
+def specialty_accuracy(examples: DataFrame) -> DataFrame:
+    """How often specialties are predicted right on npis ending in 0 or 5, which aren't learned from.
 
-    One row per facility with candidates: ccn, npi, match_score, and features: exact
-    equality of normalized names, Jaccard overlap of their token sets, relative length
-    gap, margin over the runner-up (the score itself when alone), and the log of the
-    organization count of the block. The runner-up comes from a rank-2 window that Spark
-    limits per partition before the shuffle.
+    One row per specialty among them and one, 'ALL', for all: taxonomy_code, held_out,
+    correct, accuracy and baseline_accuracy, that of always guessing the most common
+    specialty of the other npis (of equally common ones, the smallest).
     """
-    pairs = linkage.scored_pairs(dim_ccn, dim_npi)
-    top2 = linkage.ranked(pairs, 2)
-    second = (top2.where(F.col("rank") == 2)
-              .select("ccn", F.col("match_score").alias("_second")))
-    best = top2.where(F.col("rank") == 1).join(second, "ccn", "left")
-    orgs = dim_npi.where(F.col("entity_type") == "2")
-    blocks = orgs.groupBy("zip5").agg(F.count(F.lit(1)).alias("_orgs"))
-    names = orgs.select("npi", name_tokens("org_name").alias("_ot"))
-    fac = dim_ccn.select("ccn", name_tokens("name").alias("_ft"))
-    rows = best.join(names, "npi").join(fac, "ccn").join(blocks, "zip5", "left")
-    fa, oa = F.array_join("_ft", " "), F.array_join("_ot", " ")
+    examples = checkpointed(examples.withColumn("_held_out", F.col("npi").rlike("[05]$")))
+    train = examples.where(~F.col("_held_out"))
+    common = (train.groupBy("primary_taxonomy").count()
+              .orderBy(F.desc("count"), "primary_taxonomy").first())
+    code = F.col("primary_taxonomy")
+    held_out = checkpointed(predicted_specialties(train, examples.where("_held_out")).select(
+        code, F.coalesce(F.col("predicted_taxonomy") == code, F.lit(False)).alias("hit"),
+        F.coalesce(code == F.lit(common and common["primary_taxonomy"]), F.lit(False)).alias("common")))
+    totals = [F.count(F.lit(1)).alias("held_out"), F.count_if("hit").alias("correct"),
+              F.avg(F.col("hit").cast("int")).alias("accuracy"),
+              F.avg(F.col("common").cast("int")).alias("baseline_accuracy")]
+    return (held_out.groupBy(code.alias("taxonomy_code")).agg(*totals)
+            .unionByName(held_out.agg(*totals).withColumn("taxonomy_code", F.lit("ALL"))))
+
+
+def org_taxonomy_prediction_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of specialties predicted from trade names, next to a fixed guess."""
+    return specialty_accuracy(trade_name_examples(read_table(spark, folder, "trade_names"),
+                                                  dim_npi(spark, folder)))
+
+
+LINK_FEATURES = ["match_score", "contained", "shared_words", "same_zip", "same_city"]
+
+
+def pair_features(pairs: DataFrame, facilities: DataFrame, providers: DataFrame) -> DataFrame:
+    """Evidence that a facility and an organization are the same, for pairs of (ccn, npi).
+
+    Takes the facility and provider dimensions; pairs naming an unknown id drop out. Adds both
+    names, the token-sort match_score, the share of the shorter name's words found in the
+    other (contained), the overlap of both word sets (shared_words), equal postal prefix and
+    city, and cutoff_link: whether the fixed rule links the pair.
+    """
+    fac = facilities.select("ccn", F.col("name").alias("facility_name"), F.col("zip5").alias("_fz"),
+                            F.upper(F.trim("city")).alias("_fc"))
+    org = providers.select("npi", "org_name", "entity_type", F.col("zip5").alias("_oz"),
+                           F.upper(F.trim("city")).alias("_oc"))
+    rows = linkage.with_name_score(pairs.join(fac, "ccn").join(org, "npi"),
+                                   "facility_name", "org_name", "match_score")
+    rows = (rows.withColumn("_fw", F.array_distinct(name_tokens("facility_name")))
+            .withColumn("_ow", F.array_distinct(name_tokens("org_name"))))
+    both = F.size(F.array_intersect("_fw", "_ow"))
+    fixed = ((F.col("_fz") == F.col("_oz")) & (normalize_name("facility_name") != "")
+             & (F.col("match_score") >= DEFAULT_LINK_THRESHOLD)
+             & F.coalesce(F.col("entity_type") == "2", F.lit(False)))
     return rows.select(
-        "ccn", "npi", "match_score",
-        (fa == oa).cast("double").alias("exact_name"),
-        (F.size(F.array_intersect("_ft", "_ot")).cast("double")
-         / F.greatest(F.size(F.array_union("_ft", "_ot")), F.lit(1))).alias("token_jaccard"),
-        (F.abs(F.length(fa) - F.length(oa)).cast("double")
-         / F.greatest(F.length(fa) + F.length(oa), F.lit(1))).alias("length_gap"),
-        (F.col("match_score") - F.coalesce(F.col("_second"), F.lit(0.0))).alias("margin"),
-        F.log1p(F.coalesce(F.col("_orgs"), F.lit(0)).cast("double")).alias("block_orgs"))
-
-
-def link_model(features: DataFrame, reviews: DataFrame, test_percent: int = 30,
-               cutoff: float = 88.0) -> DataFrame:
-    """Learn when a facility's best candidate is the same entity, from reviewed links.
-
-    `reviews` holds (ccn, npi, is_match) for reviewed best candidates. Facilities are
-    split into training and test sets by a hash of the ccn; a logistic regression over
-    the name features is fitted on the training reviews. Every facility gets the model's
-    probability and decision next to the fixed-cutoff rule, so both can be compared on
-    the held-out reviews (see `link_model_quality`).
-
-    Returns ccn, npi, match_score, link_probability, model_link, cutoff_link, is_match
-    (NULL when unreviewed), split.
+        *pairs.columns, "facility_name", "org_name", "match_score",
+        (both / F.greatest(F.least(F.size("_fw"), F.size("_ow")), F.lit(1))).alias("contained"),
+        (both / F.greatest(F.size(F.array_union("_fw", "_ow")), F.lit(1))).alias("shared_words"),
+        (F.col("_fz") == F.col("_oz")).cast("double").alias("same_zip"),
+        F.coalesce(F.col("_fc") == F.col("_oc"), F.lit(False)).cast("double").alias("same_city"),
+        fixed.alias("cutoff_link"))
+
+
+def review_decisions(reviews: DataFrame) -> DataFrame:
+    """The latest decision on each reviewed pair: ccn, npi, is_match.
+
+    Undecided reviews don't count; of decisions with one date, a rejection does.
     """
-    data = _cut(features.join(reviews.select("ccn", "npi", F.col("is_match").cast("boolean")),
-                              ["ccn", "npi"], "left")
-                .withColumn("split", F.when(F.col("is_match").isNull(), F.lit("unreviewed"))
-                            .otherwise(_split(F.col("ccn"), test_percent))))
+    return (reviews.where(F.col("decision").isin("accepted", "rejected")).groupBy("ccn", "npi")
+            .agg(F.max(F.struct("reviewed_on", "decision")).alias("last"))
+            .select("ccn", "npi", (F.col("last.decision") == "accepted").alias("is_match")))
+
+
+def with_link_probability(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """`rows` of `pair_features` with link_probability and model_link, learned from `train`.
+
+    A logistic regression over the features; `train` also holds is_match. Without any
+    training rows, nothing is linked.
+    """
+    if train.isEmpty():
+        return rows.withColumns({"link_probability": F.lit(0.0), "model_link": F.lit(False)})
     assembler = VectorAssembler(inputCols=LINK_FEATURES, outputCol="features")
-    train = assembler.transform(data.where(F.col("split") == "train")).withColumn(
-        "label", F.col("is_match").cast("double"))
-    model = LogisticRegression(maxIter=100, regParam=0.001).fit(train)
-    scored = model.transform(assembler.transform(data))
-    prob = vector_to_array("probability")[1]
-    return scored.select(
-        "ccn", "npi", "match_score", prob.alias("link_probability"),
-        (prob >= 0.5).alias("model_link"),
-        (F.col("match_score") >= F.lit(float(cutoff))).alias("cutoff_link"),
-        "is_match", "split")
-
-
-def link_model_quality(decisions: DataFrame) -> DataFrame:
-    """Precision, recall and accuracy of the model and of the fixed cutoff on test reviews."""
-    test = decisions.where(F.col("split") == "test")
-
-    def stats(col: str, name: str) -> list:
-        tp = F.count_if(F.col(col) & F.col("is_match"))
-        return [
-            (tp / F.greatest(F.count_if(F.col(col)), F.lit(1))).alias(f"{name}_precision"),
-            (tp / F.greatest(F.count_if(F.col("is_match")), F.lit(1))).alias(f"{name}_recall"),
-            F.avg((F.col(col) == F.col("is_match")).cast("double")).alias(f"{name}_accuracy"),
-        ]
-
-    return test.agg(F.count(F.lit(1)).alias("test_rows"), *stats("model_link", "model"),
-                    *stats("cutoff_link", "cutoff"))
+    model = LogisticRegression(maxIter=100, regParam=0.001).fit(
+        assembler.transform(train).withColumn("label", F.col("is_match").cast("double")))
+    probability = vector_to_array("probability")[1]
+    return model.transform(assembler.transform(rows)).select(
+        *rows.columns, probability.alias("link_probability"), (probability >= 0.5).alias("model_link"))
+
+
+def link_match_model(spark: SparkSession, folder: str, candidates: int = 3) -> DataFrame:
+    """Each facility's likeliest organization, by a model learned from all reviewed links.
+
+    The model chooses among the `candidates` organizations of the facility's postal area with
+    the most similar names, and its decision stands next to the fixed cutoff's.
+    """
+    facilities, providers = checkpointed(dim_ccn(spark, folder)), checkpointed(dim_npi(spark, folder))
+    reviewed = review_decisions(read_table(spark, folder, "link_reviews"))
+    similar = linkage.ranked(linkage.scored_pairs(facilities, providers), candidates)
+    judged = with_link_probability(
+        checkpointed(pair_features(reviewed, facilities, providers)),
+        pair_features(similar.select("ccn", "npi"), facilities, providers))
+    likeliest = Window.partitionBy("ccn").orderBy(F.desc("link_probability"), "npi")
+    return (judged.withColumn("_r", F.row_number().over(likeliest)).where("_r = 1")
+            .select("ccn", "facility_name", "npi", "org_name", "match_score", "link_probability",
+                    "model_link", "cutoff_link"))
+
+
+def link_quality(decided: DataFrame) -> DataFrame:
+    """The model and the fixed cutoff compared on facilities whose id ends in a digit.
+
+    Takes pairs with `pair_features` and is_match; the model learns from the other
+    facilities' pairs. One row per method: pairs, accepted (by reviewers), linked (by the
+    method), hits, errors, precision and recall, NULL where nothing was linked or accepted.
+    """
+    decided = checkpointed(decided.withColumn("_held_out", F.col("ccn").rlike("[0-9]$")))
+    judged = with_link_probability(decided.where("not _held_out"), decided.where("_held_out"))
+    methods = F.inline(F.array(
+        F.struct(F.lit("cutoff_88").alias("method"), F.col("cutoff_link").alias("link")),
+        F.struct(F.lit("model").alias("method"), F.col("model_link").alias("link"))))
+    counts = judged.select("is_match", methods).groupBy("method").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if("is_match").alias("accepted"),
+        F.count_if("link").alias("linked"), F.count_if(F.col("is_match") & F.col("link")).alias("hits"))
+    return counts.select("*", F.expr("accepted + linked - 2 * hits").alias("errors"),
+                         F.expr("hits / nullif(linked, 0)").alias("precision"),
+                         F.expr("hits / nullif(accepted, 0)").alias("recall"))
+
+
+def link_match_model_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the learned link decision and of the fixed cutoff, on reviews held out."""
+    reviewed = review_decisions(read_table(spark, folder, "link_reviews"))
+    return link_quality(pair_features(reviewed, dim_ccn(spark, folder), dim_npi(spark, folder)))

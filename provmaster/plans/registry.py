@@ -66,6 +66,11 @@ def registry_release_changes(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("npi", status.alias("status"), F.col("weekly_rows").cast("long"))
 
 
+def provider_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each provider's identity across releases, with its dates."""
+    return b.provider_versions(src.registry(spark, folder))
+
+
 def duplicate_npi_report(spark: SparkSession, folder: str) -> DataFrame:
     """Npis on two or more registry rows: rows, distinct rows and their release files.
 
@@ -203,11 +208,13 @@ def parent_links(dims: DataFrame) -> DataFrame:
     orgs = dims.where(F.col("entity_type") == "2").select(
         "npi", "org_name", "parent_lbn", "is_subpart",
         normalize_name("org_name").alias("_own"), normalize_name("parent_lbn").alias("_pn"))
+    named = orgs.where(F.col("_own") != "").select("_own", "npi")
     w = Window.partitionBy("_own").orderBy("npi")
-    names = (orgs.where(F.col("_own") != "").withColumn("_r", F.row_number().over(w))
-             .groupBy("_own").agg(F.count(F.lit(1)).alias("_cnt"),
-                                  F.min(F.when(F.col("_r") == 1, F.col("npi"))).alias("_m1"),
-                                  F.min(F.when(F.col("_r") == 2, F.col("npi"))).alias("_m2")))
+    # The rank limit keeps two rows per name and task before the shuffle.
+    smallest = (named.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 2)
+                .groupBy("_own").agg(F.min("npi").alias("_m1"),
+                                     F.min(F.when(F.col("_r") == 2, F.col("npi"))).alias("_m2")))
+    names = (named.groupBy("_own").agg(F.count(F.lit(1)).alias("_cnt")).join(smallest, "_own"))
     subs = orgs.where(F.col("is_subpart") == "Y")
     joined = subs.join(names.withColumnRenamed("_own", "_name"),
                        (F.col("_pn") == F.col("_name")) & (F.col("_pn") != ""), "left")

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from provmaster.functions.text import full_name, token_sorted_name
 from provmaster.operators import graph, rollups
 from provmaster.operators.dedup import distinct_with_counts
+from provmaster.operators.linkage import with_name_score
 from provmaster.operators.lookup import two_role_lookup as lookup
 from provmaster.plans import build as b
-from provmaster.plans.master import rel_reassignment
-from provmaster.schemas import LIST_SEPARATOR
+from provmaster.plans.master import dim_npi, rel_reassignment
+from provmaster.schemas import DEFAULT_LINK_THRESHOLD, LIST_SEPARATOR
+from provmaster.session import checkpointed
 from provmaster.sources import tables as src
 
 
@@ -119,3 +122,28 @@ def reassignment_components(spark: SparkSession, folder: str) -> DataFrame:
     comps = graph.connected_components(edges)
     return comps.select(F.col("node").alias("npi"), F.col("component").alias("component_id"),
                         F.col("size").alias("component_size"))
+
+
+def name_mismatches(enrollments: DataFrame, dims: DataFrame,
+                    threshold: float = DEFAULT_LINK_THRESHOLD) -> DataFrame:
+    """Distinct enrollment names scoring below `threshold` against the registry's name.
+
+    The enrollment's organization name counts, or without one the person's; the registry's
+    is that of the npi's type. Names without any word to compare give no row.
+    """
+    named = enrollments.select("npi", "enrollment_id", F.coalesce(
+        F.nullif("org_name", F.lit("")), full_name("first_name", "last_name")).alias("enrollment_name"))
+    registered = dims.select("npi", F.when(F.col("entity_type") == "2", F.col("org_name"))
+                             .otherwise(F.col("individual_name")).alias("registry_name"))
+    # Most names agree word for word; only the others are scored.
+    differing = (named.distinct().withColumn("_e", token_sorted_name("enrollment_name"))
+                 .join(registered.withColumn("_r", token_sorted_name("registry_name")), "npi")
+                 .where("_e <> '' and _r <> '' and _e <> _r").drop("_e", "_r"))
+    scored = checkpointed(with_name_score(differing, "enrollment_name", "registry_name", "name_score"))
+    return (scored.where(F.col("name_score") < float(threshold))
+            .select("npi", "enrollment_id", "enrollment_name", "registry_name", "name_score"))
+
+
+def enrollment_identity_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrollments whose name disagrees with the registry's name for the same npi."""
+    return name_mismatches(src.enrollments(spark, folder), dim_npi(spark, folder))

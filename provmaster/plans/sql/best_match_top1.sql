@@ -1,88 +1,3 @@
 -- Best organization per facility at 88 or more.
-WITH current_rows AS (
-    SELECT * EXCLUDE (rn) FROM (
-      SELECT *, row_number() OVER (PARTITION BY npi ORDER BY
-        try_strptime(last_update, '%m/%d/%Y') DESC NULLS LAST,
-        source_file DESC NULLS LAST,
-        entity_type DESC NULLS LAST,
-        replacement_npi DESC NULLS LAST,
-        ein DESC NULLS LAST,
-        org_name DESC NULLS LAST,
-        last_name DESC NULLS LAST,
-        first_name DESC NULLS LAST,
-        addr1 DESC NULLS LAST,
-        city DESC NULLS LAST,
-        state DESC NULLS LAST,
-        zip DESC NULLS LAST,
-        enumeration_date DESC NULLS LAST,
-        last_update DESC NULLS LAST,
-        deactivation_date DESC NULLS LAST,
-        is_sole_prop DESC NULLS LAST,
-        is_subpart DESC NULLS LAST,
-        parent_lbn DESC NULLS LAST,
-        code_1 DESC NULLS LAST,
-        switch_1 DESC NULLS LAST,
-        code_2 DESC NULLS LAST,
-        switch_2 DESC NULLS LAST,
-        code_3 DESC NULLS LAST,
-        switch_3 DESC NULLS LAST,
-        code_4 DESC NULLS LAST,
-        switch_4 DESC NULLS LAST,
-        code_5 DESC NULLS LAST,
-        switch_5 DESC NULLS LAST,
-        code_6 DESC NULLS LAST,
-        switch_6 DESC NULLS LAST,
-        code_7 DESC NULLS LAST,
-        switch_7 DESC NULLS LAST,
-        code_8 DESC NULLS LAST,
-        switch_8 DESC NULLS LAST,
-        code_9 DESC NULLS LAST,
-        switch_9 DESC NULLS LAST,
-        code_10 DESC NULLS LAST,
-        switch_10 DESC NULLS LAST,
-        code_11 DESC NULLS LAST,
-        switch_11 DESC NULLS LAST,
-        code_12 DESC NULLS LAST,
-        switch_12 DESC NULLS LAST,
-        code_13 DESC NULLS LAST,
-        switch_13 DESC NULLS LAST,
-        code_14 DESC NULLS LAST,
-        switch_14 DESC NULLS LAST,
-        code_15 DESC NULLS LAST,
-        switch_15 DESC NULLS LAST,
-        source_file DESC NULLS LAST) AS rn
-      FROM npi_registry) WHERE rn = 1),
-  dim_npi AS (
-  SELECT npi, entity_type,
-    CASE entity_type WHEN '1' THEN 'Individual (Type 1)' WHEN '2' THEN 'Organization (Type 2)' ELSE 'Unknown' END AS type_label,
-    org_name,
-    trim(coalesce(first_name, '') || ' ' || coalesce(last_name, ''), ' ') AS individual_name,
-    is_sole_prop, is_subpart, parent_lbn, addr1, city, state, zip,
-    substr(replace(trim(coalesce(zip, ''), ' '), '-', ''), 1, 5) AS zip5,
-    coalesce(CASE WHEN switch_1 = 'Y' AND code_1 IS NOT NULL THEN code_1 END, CASE WHEN switch_2 = 'Y' AND code_2 IS NOT NULL THEN code_2 END, CASE WHEN switch_3 = 'Y' AND code_3 IS NOT NULL THEN code_3 END, CASE WHEN switch_4 = 'Y' AND code_4 IS NOT NULL THEN code_4 END, CASE WHEN switch_5 = 'Y' AND code_5 IS NOT NULL THEN code_5 END, CASE WHEN switch_6 = 'Y' AND code_6 IS NOT NULL THEN code_6 END, CASE WHEN switch_7 = 'Y' AND code_7 IS NOT NULL THEN code_7 END, CASE WHEN switch_8 = 'Y' AND code_8 IS NOT NULL THEN code_8 END, CASE WHEN switch_9 = 'Y' AND code_9 IS NOT NULL THEN code_9 END, CASE WHEN switch_10 = 'Y' AND code_10 IS NOT NULL THEN code_10 END, CASE WHEN switch_11 = 'Y' AND code_11 IS NOT NULL THEN code_11 END, CASE WHEN switch_12 = 'Y' AND code_12 IS NOT NULL THEN code_12 END, CASE WHEN switch_13 = 'Y' AND code_13 IS NOT NULL THEN code_13 END, CASE WHEN switch_14 = 'Y' AND code_14 IS NOT NULL THEN code_14 END, CASE WHEN switch_15 = 'Y' AND code_15 IS NOT NULL THEN code_15 END, code_1) AS primary_taxonomy,
-    CASE WHEN upper(trim(coalesce(ein, ''), ' ')) IN ('', '<UNAVAIL>', 'UNAVAIL', 'NA', 'N/A')
-         THEN 'suppressed_unavail' ELSE 'present_unexpected' END AS tin_status
-  FROM current_rows),
-  fac AS (
-    SELECT PRVDR_NUM AS ccn, FAC_NAME AS name, ST_ADR AS addr, CITY_NAME AS city, STATE_CD AS state, ZIP_CD AS zip, PRVDR_CTGRY_CD AS category FROM facilities),
-  dim_ccn AS (
-    SELECT ccn, name, addr, city, state, zip, substr(replace(trim(coalesce(zip, ''), ' '), '-', ''), 1, 5) AS zip5, category FROM (
-      SELECT *, row_number() OVER (PARTITION BY ccn ORDER BY name ASC NULLS LAST, addr ASC NULLS FIRST, city ASC NULLS FIRST,
-        state ASC NULLS FIRST, zip ASC NULLS FIRST, category ASC NULLS FIRST) AS rn FROM fac) WHERE rn = 1),
-  f AS (
-    SELECT ccn, name AS facility_name, zip5, array_to_string(list_filter(string_split(regexp_replace(upper(coalesce(name, '')), '[^A-Z0-9 ]', ' ', 'g'), ' '), lambda t: t <> '' AND NOT list_contains(['INC','LLC','LLP','PC','PA','LTD','CO','THE','OF','AND','CORP','CORPORATION','GROUP','ASSOC','ASSOCIATES'], t)), ' ') AS f_norm, array_to_string(list_sort(list_filter(string_split(regexp_replace(upper(coalesce(name, '')), '[^A-Z0-9 ]', ' ', 'g'), ' '), lambda t: t <> '' AND NOT list_contains(['INC','LLC','LLP','PC','PA','LTD','CO','THE','OF','AND','CORP','CORPORATION','GROUP','ASSOC','ASSOCIATES'], t))), ' ') AS a FROM dim_ccn),
-  o AS (
-    SELECT npi, org_name, zip5, array_to_string(list_filter(string_split(regexp_replace(upper(coalesce(org_name, '')), '[^A-Z0-9 ]', ' ', 'g'), ' '), lambda t: t <> '' AND NOT list_contains(['INC','LLC','LLP','PC','PA','LTD','CO','THE','OF','AND','CORP','CORPORATION','GROUP','ASSOC','ASSOCIATES'], t)), ' ') AS o_norm, array_to_string(list_sort(list_filter(string_split(regexp_replace(upper(coalesce(org_name, '')), '[^A-Z0-9 ]', ' ', 'g'), ' '), lambda t: t <> '' AND NOT list_contains(['INC','LLC','LLP','PC','PA','LTD','CO','THE','OF','AND','CORP','CORPORATION','GROUP','ASSOC','ASSOCIATES'], t))), ' ') AS b FROM dim_npi WHERE entity_type = '2'),
-  pairs AS (
-    SELECT f.ccn, f.facility_name, f.zip5, f.f_norm, o.npi, o.org_name, o.o_norm, f.a, o.b,
-      CASE WHEN length(f.a) + length(o.b) = 0 THEN 0.0 ELSE
-        CAST(200 * (length(regexp_replace(f.a, '(.)', repeat('#', length(o.b)) || '\1', 'g') || repeat('#', length(o.b)))
-          - levenshtein(regexp_replace(f.a, '(.)', repeat('#', length(o.b)) || '\1', 'g') || repeat('#', length(o.b)), o.b)) AS DOUBLE)
-        / CAST(length(f.a) + length(o.b) AS DOUBLE) END AS match_score
-    FROM f JOIN o ON f.zip5 = o.zip5 WHERE f.f_norm <> ''),
-  best AS (
-    SELECT * EXCLUDE (rn) FROM (
-      SELECT *, row_number() OVER (PARTITION BY ccn ORDER BY match_score DESC, npi ASC) AS rn FROM pairs) WHERE rn = 1),
-  bridge_ccn AS (
-    SELECT ccn, facility_name, npi, match_score, 'name+zip5_fuzzy' AS match_method FROM best WHERE match_score >= 88)
+WITH {shared}
 SELECT ccn, npi, match_score FROM best WHERE match_score >= 88

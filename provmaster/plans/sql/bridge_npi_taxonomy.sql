@@ -1,18 +1,3 @@
 -- One row per filled taxonomy slot of every registry row.
-WITH bridge AS (
-  SELECT npi, code_1 AS taxonomy_code, coalesce(switch_1 = 'Y', false) AS is_primary, 1 AS slot FROM npi_registry WHERE code_1 IS NOT NULL
-  UNION ALL SELECT npi, code_2 AS taxonomy_code, coalesce(switch_2 = 'Y', false) AS is_primary, 2 AS slot FROM npi_registry WHERE code_2 IS NOT NULL
-  UNION ALL SELECT npi, code_3 AS taxonomy_code, coalesce(switch_3 = 'Y', false) AS is_primary, 3 AS slot FROM npi_registry WHERE code_3 IS NOT NULL
-  UNION ALL SELECT npi, code_4 AS taxonomy_code, coalesce(switch_4 = 'Y', false) AS is_primary, 4 AS slot FROM npi_registry WHERE code_4 IS NOT NULL
-  UNION ALL SELECT npi, code_5 AS taxonomy_code, coalesce(switch_5 = 'Y', false) AS is_primary, 5 AS slot FROM npi_registry WHERE code_5 IS NOT NULL
-  UNION ALL SELECT npi, code_6 AS taxonomy_code, coalesce(switch_6 = 'Y', false) AS is_primary, 6 AS slot FROM npi_registry WHERE code_6 IS NOT NULL
-  UNION ALL SELECT npi, code_7 AS taxonomy_code, coalesce(switch_7 = 'Y', false) AS is_primary, 7 AS slot FROM npi_registry WHERE code_7 IS NOT NULL
-  UNION ALL SELECT npi, code_8 AS taxonomy_code, coalesce(switch_8 = 'Y', false) AS is_primary, 8 AS slot FROM npi_registry WHERE code_8 IS NOT NULL
-  UNION ALL SELECT npi, code_9 AS taxonomy_code, coalesce(switch_9 = 'Y', false) AS is_primary, 9 AS slot FROM npi_registry WHERE code_9 IS NOT NULL
-  UNION ALL SELECT npi, code_10 AS taxonomy_code, coalesce(switch_10 = 'Y', false) AS is_primary, 10 AS slot FROM npi_registry WHERE code_10 IS NOT NULL
-  UNION ALL SELECT npi, code_11 AS taxonomy_code, coalesce(switch_11 = 'Y', false) AS is_primary, 11 AS slot FROM npi_registry WHERE code_11 IS NOT NULL
-  UNION ALL SELECT npi, code_12 AS taxonomy_code, coalesce(switch_12 = 'Y', false) AS is_primary, 12 AS slot FROM npi_registry WHERE code_12 IS NOT NULL
-  UNION ALL SELECT npi, code_13 AS taxonomy_code, coalesce(switch_13 = 'Y', false) AS is_primary, 13 AS slot FROM npi_registry WHERE code_13 IS NOT NULL
-  UNION ALL SELECT npi, code_14 AS taxonomy_code, coalesce(switch_14 = 'Y', false) AS is_primary, 14 AS slot FROM npi_registry WHERE code_14 IS NOT NULL
-  UNION ALL SELECT npi, code_15 AS taxonomy_code, coalesce(switch_15 = 'Y', false) AS is_primary, 15 AS slot FROM npi_registry WHERE code_15 IS NOT NULL)
+WITH {shared}
 SELECT * FROM bridge

@@ -1,8 +1,3 @@
 -- One facility row per ccn, smallest name first, other columns breaking ties.
-WITH fac AS (
-    SELECT PRVDR_NUM AS ccn, FAC_NAME AS name, ST_ADR AS addr, CITY_NAME AS city, STATE_CD AS state, ZIP_CD AS zip, PRVDR_CTGRY_CD AS category FROM facilities),
-  dim_ccn AS (
-    SELECT ccn, name, addr, city, state, zip, substr(replace(trim(coalesce(zip, ''), ' '), '-', ''), 1, 5) AS zip5, category FROM (
-      SELECT *, row_number() OVER (PARTITION BY ccn ORDER BY name ASC NULLS LAST, addr ASC NULLS FIRST, city ASC NULLS FIRST,
-        state ASC NULLS FIRST, zip ASC NULLS FIRST, category ASC NULLS FIRST) AS rn FROM fac) WHERE rn = 1)
+WITH {shared}
 SELECT * FROM dim_ccn

@@ -1,13 +1,4 @@
 -- Per billing organization, the individuals.
-WITH enr AS (
-    SELECT NPI AS npi, ENRLMT_ID AS enrollment_id, FIRST_NAME AS first_name, LAST_NAME AS last_name, ORG_NAME AS org_name FROM enrollments),
-  rel AS (
-    SELECT DISTINCT i.npi AS ind_npi,
-      trim(coalesce(i.first_name, '') || ' ' || coalesce(i.last_name, ''), ' ') AS ind_name,
-      r.REASGN_BNFT_ENRLMT_ID AS reasgn_enrollment_id, b.npi AS bill_npi, b.org_name AS bill_org_name,
-      r.RCV_BNFT_ENRLMT_ID AS rcv_enrollment_id
-    FROM reassignments r
-    LEFT JOIN enr i ON r.REASGN_BNFT_ENRLMT_ID = i.enrollment_id
-    LEFT JOIN enr b ON r.RCV_BNFT_ENRLMT_ID = b.enrollment_id)
+WITH {shared}
 SELECT bill_npi, array_to_string(list_sort(list_distinct(list(ind_npi))), '; ') AS from_npis, count(DISTINCT ind_npi) AS in_count
 FROM rel WHERE ind_npi IS NOT NULL AND bill_npi IS NOT NULL GROUP BY bill_npi

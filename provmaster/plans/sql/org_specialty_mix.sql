@@ -1,82 +1,13 @@
 -- Specialty profile of each billing organization's members.
-WITH current_rows AS (
-    SELECT * EXCLUDE (rn) FROM (
-      SELECT *, row_number() OVER (PARTITION BY npi ORDER BY
-        try_strptime(last_update, '%m/%d/%Y') DESC NULLS LAST,
-        source_file DESC NULLS LAST,
-        entity_type DESC NULLS LAST,
-        replacement_npi DESC NULLS LAST,
-        ein DESC NULLS LAST,
-        org_name DESC NULLS LAST,
-        last_name DESC NULLS LAST,
-        first_name DESC NULLS LAST,
-        addr1 DESC NULLS LAST,
-        city DESC NULLS LAST,
-        state DESC NULLS LAST,
-        zip DESC NULLS LAST,
-        enumeration_date DESC NULLS LAST,
-        last_update DESC NULLS LAST,
-        deactivation_date DESC NULLS LAST,
-        is_sole_prop DESC NULLS LAST,
-        is_subpart DESC NULLS LAST,
-        parent_lbn DESC NULLS LAST,
-        code_1 DESC NULLS LAST,
-        switch_1 DESC NULLS LAST,
-        code_2 DESC NULLS LAST,
-        switch_2 DESC NULLS LAST,
-        code_3 DESC NULLS LAST,
-        switch_3 DESC NULLS LAST,
-        code_4 DESC NULLS LAST,
-        switch_4 DESC NULLS LAST,
-        code_5 DESC NULLS LAST,
-        switch_5 DESC NULLS LAST,
-        code_6 DESC NULLS LAST,
-        switch_6 DESC NULLS LAST,
-        code_7 DESC NULLS LAST,
-        switch_7 DESC NULLS LAST,
-        code_8 DESC NULLS LAST,
-        switch_8 DESC NULLS LAST,
-        code_9 DESC NULLS LAST,
-        switch_9 DESC NULLS LAST,
-        code_10 DESC NULLS LAST,
-        switch_10 DESC NULLS LAST,
-        code_11 DESC NULLS LAST,
-        switch_11 DESC NULLS LAST,
-        code_12 DESC NULLS LAST,
-        switch_12 DESC NULLS LAST,
-        code_13 DESC NULLS LAST,
-        switch_13 DESC NULLS LAST,
-        code_14 DESC NULLS LAST,
-        switch_14 DESC NULLS LAST,
-        code_15 DESC NULLS LAST,
-        switch_15 DESC NULLS LAST,
-        source_file DESC NULLS LAST) AS rn
-      FROM npi_registry) WHERE rn = 1),
-  dim_npi AS (
-  SELECT npi, entity_type,
-    CASE entity_type WHEN '1' THEN 'Individual (Type 1)' WHEN '2' THEN 'Organization (Type 2)' ELSE 'Unknown' END AS type_label,
-    org_name,
-    trim(coalesce(first_name, '') || ' ' || coalesce(last_name, ''), ' ') AS individual_name,
-    is_sole_prop, is_subpart, parent_lbn, addr1, city, state, zip,
-    substr(replace(trim(coalesce(zip, ''), ' '), '-', ''), 1, 5) AS zip5,
-    coalesce(CASE WHEN switch_1 = 'Y' AND code_1 IS NOT NULL THEN code_1 END, CASE WHEN switch_2 = 'Y' AND code_2 IS NOT NULL THEN code_2 END, CASE WHEN switch_3 = 'Y' AND code_3 IS NOT NULL THEN code_3 END, CASE WHEN switch_4 = 'Y' AND code_4 IS NOT NULL THEN code_4 END, CASE WHEN switch_5 = 'Y' AND code_5 IS NOT NULL THEN code_5 END, CASE WHEN switch_6 = 'Y' AND code_6 IS NOT NULL THEN code_6 END, CASE WHEN switch_7 = 'Y' AND code_7 IS NOT NULL THEN code_7 END, CASE WHEN switch_8 = 'Y' AND code_8 IS NOT NULL THEN code_8 END, CASE WHEN switch_9 = 'Y' AND code_9 IS NOT NULL THEN code_9 END, CASE WHEN switch_10 = 'Y' AND code_10 IS NOT NULL THEN code_10 END, CASE WHEN switch_11 = 'Y' AND code_11 IS NOT NULL THEN code_11 END, CASE WHEN switch_12 = 'Y' AND code_12 IS NOT NULL THEN code_12 END, CASE WHEN switch_13 = 'Y' AND code_13 IS NOT NULL THEN code_13 END, CASE WHEN switch_14 = 'Y' AND code_14 IS NOT NULL THEN code_14 END, CASE WHEN switch_15 = 'Y' AND code_15 IS NOT NULL THEN code_15 END, code_1) AS primary_taxonomy,
-    CASE WHEN upper(trim(coalesce(ein, ''), ' ')) IN ('', '<UNAVAIL>', 'UNAVAIL', 'NA', 'N/A')
-         THEN 'suppressed_unavail' ELSE 'present_unexpected' END AS tin_status
-  FROM current_rows),
-  enr AS (
-    SELECT NPI AS npi, ENRLMT_ID AS enrollment_id, FIRST_NAME AS first_name, LAST_NAME AS last_name, ORG_NAME AS org_name FROM enrollments),
-  rel AS (
-    SELECT DISTINCT i.npi AS ind_npi,
-      trim(coalesce(i.first_name, '') || ' ' || coalesce(i.last_name, ''), ' ') AS ind_name,
-      r.REASGN_BNFT_ENRLMT_ID AS reasgn_enrollment_id, b.npi AS bill_npi, b.org_name AS bill_org_name,
-      r.RCV_BNFT_ENRLMT_ID AS rcv_enrollment_id
-    FROM reassignments r
-    LEFT JOIN enr i ON r.REASGN_BNFT_ENRLMT_ID = i.enrollment_id
-    LEFT JOIN enr b ON r.RCV_BNFT_ENRLMT_ID = b.enrollment_id),
-  m AS (SELECT DISTINCT bill_npi, ind_npi FROM rel WHERE bill_npi IS NOT NULL AND ind_npi IS NOT NULL),
-  s AS (SELECT m.bill_npi, d.primary_taxonomy AS spec FROM m LEFT JOIN dim_npi d ON d.npi = m.ind_npi),
-  c AS (SELECT bill_npi, spec, count(*) AS n FROM s GROUP BY ALL),
-  top AS (SELECT bill_npi, spec FROM (SELECT *, row_number() OVER (PARTITION BY bill_npi ORDER BY n DESC, spec) AS rn
+WITH {shared},
+m AS (
+  SELECT DISTINCT bill_npi, ind_npi FROM rel WHERE bill_npi IS NOT NULL AND ind_npi IS NOT NULL),
+s AS (
+  SELECT m.bill_npi, d.primary_taxonomy AS spec FROM m LEFT JOIN dim_npi d ON d.npi = m.ind_npi),
+c AS (
+  SELECT bill_npi, spec, count(*) AS n FROM s GROUP BY ALL),
+top AS (
+  SELECT bill_npi, spec FROM (SELECT *, row_number() OVER (PARTITION BY bill_npi ORDER BY n DESC, spec) AS rn
           FROM c WHERE spec IS NOT NULL) WHERE rn = 1)
 SELECT c.bill_npi, sum(n) AS members, count(c.spec) AS distinct_specialties, any_value(top.spec) AS top_specialty
 FROM c LEFT JOIN top USING (bill_npi) GROUP BY c.bill_npi

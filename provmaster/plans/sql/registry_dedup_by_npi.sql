@@ -1,55 +1,3 @@
 -- One whole registry row per npi, the latest.
-WITH current_rows AS (
-    SELECT * EXCLUDE (rn) FROM (
-      SELECT *, row_number() OVER (PARTITION BY npi ORDER BY
-        try_strptime(last_update, '%m/%d/%Y') DESC NULLS LAST,
-        source_file DESC NULLS LAST,
-        entity_type DESC NULLS LAST,
-        replacement_npi DESC NULLS LAST,
-        ein DESC NULLS LAST,
-        org_name DESC NULLS LAST,
-        last_name DESC NULLS LAST,
-        first_name DESC NULLS LAST,
-        addr1 DESC NULLS LAST,
-        city DESC NULLS LAST,
-        state DESC NULLS LAST,
-        zip DESC NULLS LAST,
-        enumeration_date DESC NULLS LAST,
-        last_update DESC NULLS LAST,
-        deactivation_date DESC NULLS LAST,
-        is_sole_prop DESC NULLS LAST,
-        is_subpart DESC NULLS LAST,
-        parent_lbn DESC NULLS LAST,
-        code_1 DESC NULLS LAST,
-        switch_1 DESC NULLS LAST,
-        code_2 DESC NULLS LAST,
-        switch_2 DESC NULLS LAST,
-        code_3 DESC NULLS LAST,
-        switch_3 DESC NULLS LAST,
-        code_4 DESC NULLS LAST,
-        switch_4 DESC NULLS LAST,
-        code_5 DESC NULLS LAST,
-        switch_5 DESC NULLS LAST,
-        code_6 DESC NULLS LAST,
-        switch_6 DESC NULLS LAST,
-        code_7 DESC NULLS LAST,
-        switch_7 DESC NULLS LAST,
-        code_8 DESC NULLS LAST,
-        switch_8 DESC NULLS LAST,
-        code_9 DESC NULLS LAST,
-        switch_9 DESC NULLS LAST,
-        code_10 DESC NULLS LAST,
-        switch_10 DESC NULLS LAST,
-        code_11 DESC NULLS LAST,
-        switch_11 DESC NULLS LAST,
-        code_12 DESC NULLS LAST,
-        switch_12 DESC NULLS LAST,
-        code_13 DESC NULLS LAST,
-        switch_13 DESC NULLS LAST,
-        code_14 DESC NULLS LAST,
-        switch_14 DESC NULLS LAST,
-        code_15 DESC NULLS LAST,
-        switch_15 DESC NULLS LAST,
-        source_file DESC NULLS LAST) AS rn
-      FROM npi_registry) WHERE rn = 1)
+WITH {shared}
 SELECT npi, entity_type, replacement_npi, ein, org_name, last_name, first_name, addr1, city, state, zip, enumeration_date, last_update, deactivation_date, is_sole_prop, is_subpart, parent_lbn, code_1, switch_1, code_2, switch_2, code_3, switch_3, code_4, switch_4, code_5, switch_5, code_6, switch_6, code_7, switch_7, code_8, switch_8, code_9, switch_9, code_10, switch_10, code_11, switch_11, code_12, switch_12, code_13, switch_13, code_14, switch_14, code_15, switch_15, source_file FROM current_rows

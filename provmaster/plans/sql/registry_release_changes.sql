@@ -5,53 +5,22 @@ WITH full_file AS (SELECT min(source_file) AS name FROM npi_registry),
   l AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY npi ORDER BY
         try_strptime(last_update, '%m/%d/%Y') DESC NULLS LAST,
         source_file DESC NULLS LAST,
-        entity_type DESC NULLS LAST,
-        replacement_npi DESC NULLS LAST,
-        ein DESC NULLS LAST,
-        org_name DESC NULLS LAST,
-        last_name DESC NULLS LAST,
-        first_name DESC NULLS LAST,
-        addr1 DESC NULLS LAST,
-        city DESC NULLS LAST,
-        state DESC NULLS LAST,
-        zip DESC NULLS LAST,
-        enumeration_date DESC NULLS LAST,
-        last_update DESC NULLS LAST,
-        deactivation_date DESC NULLS LAST,
-        is_sole_prop DESC NULLS LAST,
-        is_subpart DESC NULLS LAST,
-        parent_lbn DESC NULLS LAST,
-        code_1 DESC NULLS LAST,
-        switch_1 DESC NULLS LAST,
-        code_2 DESC NULLS LAST,
-        switch_2 DESC NULLS LAST,
-        code_3 DESC NULLS LAST,
-        switch_3 DESC NULLS LAST,
-        code_4 DESC NULLS LAST,
-        switch_4 DESC NULLS LAST,
-        code_5 DESC NULLS LAST,
-        switch_5 DESC NULLS LAST,
-        code_6 DESC NULLS LAST,
-        switch_6 DESC NULLS LAST,
-        code_7 DESC NULLS LAST,
-        switch_7 DESC NULLS LAST,
-        code_8 DESC NULLS LAST,
-        switch_8 DESC NULLS LAST,
-        code_9 DESC NULLS LAST,
-        switch_9 DESC NULLS LAST,
-        code_10 DESC NULLS LAST,
-        switch_10 DESC NULLS LAST,
-        code_11 DESC NULLS LAST,
-        switch_11 DESC NULLS LAST,
-        code_12 DESC NULLS LAST,
-        switch_12 DESC NULLS LAST,
-        code_13 DESC NULLS LAST,
-        switch_13 DESC NULLS LAST,
-        code_14 DESC NULLS LAST,
-        switch_14 DESC NULLS LAST,
-        code_15 DESC NULLS LAST,
-        switch_15 DESC NULLS LAST,
-        source_file DESC NULLS LAST) AS rn FROM wk) WHERE rn = 1),
+        md5(concat_ws(chr(31), coalesce(addr1, chr(1)), coalesce(city, chr(1)), coalesce(code_1, chr(1)),
+          coalesce(code_10, chr(1)), coalesce(code_11, chr(1)), coalesce(code_12, chr(1)),
+          coalesce(code_13, chr(1)), coalesce(code_14, chr(1)), coalesce(code_15, chr(1)), coalesce(code_2,
+          chr(1)), coalesce(code_3, chr(1)), coalesce(code_4, chr(1)), coalesce(code_5, chr(1)),
+          coalesce(code_6, chr(1)), coalesce(code_7, chr(1)), coalesce(code_8, chr(1)), coalesce(code_9,
+          chr(1)), coalesce(deactivation_date, chr(1)), coalesce(ein, chr(1)), coalesce(entity_type,
+          chr(1)), coalesce(enumeration_date, chr(1)), coalesce(first_name, chr(1)), coalesce(is_sole_prop,
+          chr(1)), coalesce(is_subpart, chr(1)), coalesce(last_name, chr(1)), coalesce(last_update,
+          chr(1)), coalesce(npi, chr(1)), coalesce(org_name, chr(1)), coalesce(parent_lbn, chr(1)),
+          coalesce(replacement_npi, chr(1)), coalesce(source_file, chr(1)), coalesce(state, chr(1)),
+          coalesce(switch_1, chr(1)), coalesce(switch_10, chr(1)), coalesce(switch_11, chr(1)),
+          coalesce(switch_12, chr(1)), coalesce(switch_13, chr(1)), coalesce(switch_14, chr(1)),
+          coalesce(switch_15, chr(1)), coalesce(switch_2, chr(1)), coalesce(switch_3, chr(1)),
+          coalesce(switch_4, chr(1)), coalesce(switch_5, chr(1)), coalesce(switch_6, chr(1)),
+          coalesce(switch_7, chr(1)), coalesce(switch_8, chr(1)), coalesce(switch_9, chr(1)), coalesce(zip,
+          chr(1)))) DESC) AS rn FROM wk) WHERE rn = 1),
   cnt AS (SELECT npi, count(*) AS weekly_rows FROM wk GROUP BY npi)
 SELECT l.npi,
   CASE WHEN NOT EXISTS (SELECT 1 FROM fl f WHERE f.npi = l.npi) THEN 'new'

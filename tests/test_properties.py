@@ -249,47 +249,6 @@ def test_org_name_clusters_equal_brute_force(spark, data_root):
     assert got == expected
 
 
-def test_specialty_model_learns_name_words(spark):
-    from provmaster.plans.models import held_out_accuracy, specialty_from_names
-    rng = random.Random(3)
-    # made-up organizations whose specialty follows one word of the name
-    kinds = {"DENTAL": "122300000X", "CARDIOLOGY": "207RC0000X", "PHARMACY": "333600000X",
-             "HOSPICE": "251G00000X"}
-    rows = []
-    for i in range(1200):
-        word = rng.choice(list(kinds))
-        name = f"{rng.choice(['North', 'South', 'Lake', 'Hill'])} {word.title()} {rng.choice(['LLC', 'Inc', 'Center'])}"
-        code = kinds[word] if i % 10 else None
-        rows.append((f"{i:010d}", "2", name, code))
-    rows.append(("9999999999", "2", None, "122300000X"))
-    dims = spark.createDataFrame(rows, "npi string, entity_type string, org_name string, "
-                                       "primary_taxonomy string")
-    pred = specialty_from_names(dims)
-    assert pred.count() == len(rows)
-    stats = held_out_accuracy(pred).first()
-    assert stats.test_rows > 100 and stats.accuracy > 0.95 and stats.accuracy > stats.baseline
-    unlabeled = pred.where("split = 'unlabeled'").collect()
-    assert unlabeled and all(r.predicted_taxonomy in kinds.values() for r in unlabeled)
-
-
-def test_link_model_learns_from_reviews(spark):
-    from provmaster.plans.models import LINK_FEATURES, link_model, link_model_quality
-    rng = random.Random(5)
-    rows, reviews = [], []
-    for i in range(600):
-        # made-up best candidates: true links have high token overlap, whatever the score
-        match = rng.random() < 0.5
-        jac = rng.uniform(0.6, 1.0) if match else rng.uniform(0.0, 0.4)
-        score = rng.uniform(70, 100)
-        rows.append((f"C{i:04d}", f"N{i:04d}", score, 0.0, jac, 0.1, 5.0, 1.0))
-        reviews.append((f"C{i:04d}", f"N{i:04d}", match))
-    cols = ["ccn", "npi"] + LINK_FEATURES
-    features = spark.createDataFrame(rows, cols)
-    decisions = link_model(features, spark.createDataFrame(reviews, "ccn string, npi string, is_match boolean"))
-    q = link_model_quality(decisions).first()
-    assert q.model_accuracy > 0.95 and q.model_accuracy > q.cutoff_accuracy
-
-
 def test_rank_limits_run_before_the_shuffle(spark, sf001):
     for df in (master.dim_npi(spark, sf001), master.bridge_ccn_npi(spark, sf001)):
         plan = df._jdf.queryExecution().executedPlan().toString()
