@@ -35,6 +35,8 @@ SPREAD = WINDOW - ANCHOR          # places of an anchor in a window, less one
 AROUND = WINDOW + SPREAD          # bytes of all windows holding an anchor
 BLOCK_BYTES = 2 << 20
 CHUNK_BYTES = 2 << 20
+HASHED_AT_ONCE = 1 << 16          # positions whose hashes are held at a time
+DIGIT_BITS = 3                    # of a window's hash, sorted at a time
 _A, _B, _C = (np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 _SURROUNDINGS = np.uint64((1 << 28) - 1)
 
@@ -76,24 +78,34 @@ class Texts:
         self.starts, self.size = starts, int(starts[-1])
         self.data = np.concatenate([data, np.zeros(AROUND + 8, np.uint8)])
         self.words = _words(self.data)
-        self.hashes = _hashed(self.words, slice(0, self.size + SPREAD), ANCHOR)
-        # The smallest hash in each window, the leftmost of equal ones, by doubling.
-        place = (self.hashes & ~np.uint64(0xFFFFFFFF)) | np.arange(len(self.hashes), dtype=np.uint64)
+        self.anchor_of = np.empty(self.size, np.uint32)
+        for begin in range(0, self.size, HASHED_AT_ONCE):
+            end = min(begin + HASHED_AT_ONCE, self.size)
+            self.anchor_of[begin:end] = self._smallest(begin, end)
+        # Windows that would reach into the next document don't count.
+        edges = np.zeros(self.size + 1, np.int32)
+        np.add.at(edges, np.maximum(starts[1:] - WINDOW + 1, starts[:-1]), 1)
+        np.add.at(edges, starts[1:], -1)
+        self.whole = np.cumsum(edges[:-1], dtype=np.int32) == 0
+
+    def _smallest(self, begin: int, end: int) -> np.ndarray:
+        """Where the smallest hash of each window lies, the leftmost of equal ones."""
+        place = self.hashes(slice(begin, end + SPREAD)) & ~np.uint64(0xFFFFFFFF)
+        place |= np.arange(begin, end + SPREAD, dtype=np.uint64)
         span = 1
         while 2 * span <= SPREAD + 1:
             place = np.minimum(place[:-span], place[span:])
             span *= 2
         rest = SPREAD + 1 - span
-        place = np.minimum(place[:len(place) - rest], place[rest:])[:self.size]
-        self.anchor_of = (place & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        # Windows that would reach into the next document don't count.
-        edges = np.zeros(self.size + 1, np.int32)
-        np.add.at(edges, np.maximum(starts[1:] - WINDOW + 1, starts[:-1]), 1)
-        np.add.at(edges, starts[1:], -1)
-        self.whole = np.cumsum(edges[:-1]) == 0
+        place = np.minimum(place[:len(place) - rest], place[rest:])
+        return place & np.uint64(0xFFFFFFFF)
+
+    def hashes(self, at) -> np.ndarray:
+        """Hashes of the anchors at the given positions (a slice or indices)."""
+        return _hashed(self.words, at, ANCHOR)
 
     def anchors(self) -> np.ndarray:
-        found = self.anchor_of[self.whole]
+        found = self.anchor_of[self.whole].astype(np.int64)
         return found[np.flatnonzero(np.diff(found, prepend=-1))] if len(found) else found
 
     def surroundings(self, anchors: np.ndarray) -> np.ndarray:
@@ -142,7 +154,7 @@ def _first_digits(docs: DataFrame, buckets: int) -> DataFrame:
                 at = texts.anchors()
                 if not len(at):
                     continue
-                hashes = texts.hashes[at]
+                hashes = texts.hashes(at)
                 keys = (hashes & ~_SURROUNDINGS) | (texts.surroundings(at) >> np.uint64(36))
                 doc = np.searchsorted(texts.starts, at, "right") - 1
                 rows = []
@@ -227,13 +239,13 @@ def _undecided_windows(docs: pa.Table, answers: pa.Table, buckets: int) -> pa.Ta
     open_ = np.flatnonzero(texts.whole & repeated[texts.anchor_of] & ~decided)
     if not len(open_):
         return _WINDOWS.empty_table()
-    anchor = texts.anchor_of[open_]
+    anchor = texts.anchor_of[open_].astype(np.int64)
     first = np.flatnonzero(np.diff(anchor, prepend=-1))
     start = open_[first]
     count = open_[np.append(first[1:], len(open_)) - 1] - start + 1
     doc = np.searchsorted(texts.starts, start, "right") - 1
     rows = []
-    groups = (texts.hashes[anchor[first]] >> np.uint64(20)).astype(np.int64) % buckets
+    groups = (texts.hashes(anchor[first]) >> np.uint64(20)).astype(np.int64) % buckets
     for bucket, part in _grouped(groups):
         sizes = count[part] + WINDOW - 1
         ends = np.cumsum(sizes)
@@ -246,22 +258,34 @@ def _undecided_windows(docs: pa.Table, answers: pa.Table, buckets: int) -> pa.Ta
                                 schema=_WINDOWS)
 
 
+def _window_hashes(counts: bytes, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's number in its run and the hash of its bytes, for one row of runs."""
+    counts = np.frombuffer(counts, np.uint8).astype(np.int64)
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    sizes = counts + WINDOW - 1
+    begins = np.repeat(np.cumsum(sizes) - sizes, counts)
+    words = _words(np.frombuffer(zstandard.decompress(text) + bytes(8), np.uint8))
+    return nth.astype(np.uint8), _hashed(words, begins + nth, WINDOW)
+
+
 def _decide_windows(rows: pd.DataFrame, blocks: int) -> pd.DataFrame:
-    """Windows of one bucket whose bytes also start in an earlier document, as bit masks."""
+    """Windows of one bucket whose bytes also start in an earlier document, as bit masks.
+
+    Windows are told apart by a hash of all their bytes, sorted one leading digit at a time.
+    """
     ids = np.concatenate([_undeltas(v) for v in rows["ids"]])
     at = np.concatenate([_undeltas(v) for v in rows["at"]])
-    counts = np.frombuffer(b"".join(rows["counts"]), np.uint8).astype(np.int64)
-    text = b"".join([zstandard.decompress(v) for v in rows["text"]]) + bytes(8)
-    sizes = counts + WINDOW - 1
-    begins = np.cumsum(sizes) - sizes
-    run = np.repeat(np.arange(len(counts)), counts)
-    nth = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
-    hashes = _hashed(_words(np.frombuffer(text, np.uint8)), begins[run] + nth, WINDOW)
-    order = np.argsort(hashes)
-    docs = ids[run[order]]
-    new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
-    again = order[_smallest_per_run(new, docs) < docs]
-    masks = np.bincount(run[again], weights=2.0 ** nth[again], minlength=len(counts)).astype(np.int64)
+    counts = np.frombuffer(b"".join(rows["counts"]), np.uint8)
+    run = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    nth, hashes = map(np.concatenate, zip(*map(_window_hashes, rows["counts"], rows["text"])))
+    masks = np.zeros(len(counts), np.int64)
+    for digit in range(1 << DIGIT_BITS):
+        part = np.flatnonzero(hashes >> np.uint64(64 - DIGIT_BITS) == digit)
+        part = part[np.argsort(hashes[part])]
+        docs, own = ids[run[part]], hashes[part]
+        new = np.diff(own, prepend=~own[:1]) != 0
+        again = part[_smallest_per_run(new, docs) < docs]
+        np.add.at(masks, run[again], np.int64(1) << nth[again].astype(np.int64))
     found = np.flatnonzero(masks)
     found = found[np.lexsort((at[found], ids[found]))]
     out = [(block, _deltas(ids[found[p]]), _deltas(at[found[p]]), masks[found[p]].astype("<u4").tobytes())
