@@ -38,7 +38,7 @@ CHUNK_BYTES = 2 << 20
 HASHED_AT_ONCE = 1 << 16          # positions whose hashes are held at a time
 DIGIT_BITS = 3                    # of a window's hash, sorted at a time
 _A, _B, _C = (np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
-_SURROUNDINGS = np.uint64((1 << 28) - 1)
+_ROUTING = np.uint64((1 << 28) - 1)  # bits of an anchor's hash that choose its bucket
 
 
 def _deltas(values: np.ndarray) -> bytes:
@@ -121,7 +121,10 @@ class Texts:
             own = (at >= low[edge, None]) & (at < high[edge, None])
             cut = np.where(own, self.data[np.where(own, at, 0)], 0).astype(np.uint8)
             flat = np.concatenate([cut.ravel(), np.zeros(8, np.uint8)])
-            out[edge] = _hashed(_words(flat), np.arange(len(edge)) * AROUND, AROUND)
+            # How much is cut on each side tells the end of a text from bytes that are 0.
+            cuts = np.argmax(own, 1) * AROUND + np.argmax(own[:, ::-1], 1)
+            out[edge] = (_hashed(_words(flat), np.arange(len(edge)) * AROUND, AROUND)
+                         ^ cuts.astype(np.uint64) * _B)
         return out
 
 
@@ -140,9 +143,13 @@ def _smallest_per_run(new: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _first_digits(docs: DataFrame, buckets: int) -> DataFrame:
-    """Anchors of all texts by bucket: hashes, and where they stand."""
+    """Anchors of all texts by bucket: where they stand, and two hashes of each.
+
+    Half of the anchor's own hash is enough: anchors taken for equal only have their windows
+    compared. The surroundings' hash decides what is removed, so all of it is kept.
+    """
     schema = pa.schema([("bucket", pa.int32()), ("ids", pa.binary()), ("starts", pa.binary()),
-                        ("keys", pa.binary()), ("at", pa.binary())])
+                        ("anchors", pa.binary()), ("around", pa.binary()), ("at", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,36 +162,36 @@ def _first_digits(docs: DataFrame, buckets: int) -> DataFrame:
                 if not len(at):
                     continue
                 hashes = texts.hashes(at)
-                keys = (hashes & ~_SURROUNDINGS) | (texts.surroundings(at) >> np.uint64(36))
+                anchors, around = (hashes >> np.uint64(32)).astype("<u4"), texts.surroundings(at)
                 doc = np.searchsorted(texts.starts, at, "right") - 1
                 rows = []
-                for bucket, part in _grouped((hashes & _SURROUNDINGS).astype(np.int64) % buckets):
+                for bucket, part in _grouped((hashes & _ROUTING).astype(np.int64) % buckets):
                     there, first = np.unique(doc[part], return_index=True)
                     rows.append((bucket, _deltas(ids[a:b][there]), _deltas(first),
-                                 keys[part].tobytes(),
+                                 anchors[part].tobytes(), around[part].tobytes(),
                                  _deltas(at[part] - texts.starts[doc[part]])))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return docs.mapInArrow(read, "bucket int, ids binary, starts binary, keys binary, at binary")
+    return docs.mapInArrow(read, "bucket int, ids binary, starts binary, anchors binary, "
+                                 "around binary, at binary")
 
 
 def _decide_first(rows: pd.DataFrame, blocks: int) -> pd.DataFrame:
     """Anchors of one bucket that stand in several documents, by block of documents."""
-    docs, keys, at = [], [], []
-    for ids, starts, own, places in zip(rows["ids"], rows["starts"], rows["keys"], rows["at"]):
-        own = np.frombuffer(own, "<u8")
-        docs.append(np.repeat(_undeltas(ids), np.diff(np.append(_undeltas(starts), len(own)))))
-        keys.append(own)
-        at.append(_undeltas(places))
-    docs, keys, at = np.concatenate(docs), np.concatenate(keys), np.concatenate(at)
-    order = np.argsort(keys)
-    docs, keys, at = docs[order], keys[order], at[order]
-    anchor = keys & ~_SURROUNDINGS
-    new_anchor, new_key = np.diff(anchor, prepend=~anchor[:1]) != 0, np.diff(keys, prepend=~keys[:1]) != 0
+    anchors = np.frombuffer(b"".join(rows["anchors"]), "<u4")
+    around = np.frombuffer(b"".join(rows["around"]), "<u8")
+    at = np.concatenate([_undeltas(v) for v in rows["at"]])
+    docs = np.concatenate([
+        np.repeat(_undeltas(ids), np.diff(np.append(_undeltas(starts), len(own) // 4)))
+        for ids, starts, own in zip(rows["ids"], rows["starts"], rows["anchors"])])
+    order = np.lexsort((around, anchors))
+    docs, anchors, around, at = docs[order], anchors[order], around[order], at[order]
+    new_anchor = np.diff(anchors, prepend=~anchors[:1]) != 0
     first = _smallest_per_run(new_anchor, docs)
     last = -_smallest_per_run(new_anchor, -docs)
-    covered = _smallest_per_run(new_key, docs) < docs
+    new_around = new_anchor | (np.diff(around, prepend=~around[:1]) != 0)
+    covered = _smallest_per_run(new_around, docs) < docs
     open_ = np.flatnonzero(first < last)
     open_ = open_[np.lexsort((at[open_], docs[open_]))]
     out = [(block, _deltas(docs[open_[p]]), _deltas(at[open_[p]]), covered[open_[p]].tobytes())

@@ -95,6 +95,18 @@ def test_repeated_passages(docs, nothing, texts):
     assert repeated_text.remove_repeats(nothing).count() == 0
 
 
+def test_only_repeated_passages_are_removed(spark):
+    # Made-up texts. The first two share 20 bytes, and 28 bits of their surroundings' digests
+    # are equal too; the last one goes on with zero bytes where an earlier one ends.
+    phrase, ending = "fuedbvszjpoavaul uff", "".join(random.Random(4).choices("abcdefgh ", k=200))
+    texts = ["qmiqno mobtjwhq rwuotctn dvbpn" + phrase + "tdupfxzjxsvivyvts  utlq mwree ",
+             " yhohyksuizun ayfx nwjkghcou  " + phrase + "fa zjscxhlfmzv ci lqgwmkpat qk",
+             ending, ending + "\0" * 60]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: bytes(r.kept).decode() for r in repeated_text.remove_repeats(docs).collect()}
+    assert kept == dict(enumerate([*texts[:3], "\0" * 60]))
+
+
 def test_near_duplicates(spark, docs, nothing, texts):
     def mark(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
