@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from provmaster.functions.text import name_tokens, normalize_name
+from provmaster.functions import similarity as sim
+from provmaster.functions.text import name_tokens, normalize_name, token_sorted_name
 from provmaster.operators import linkage
 from provmaster.plans.master import dim_ccn, dim_npi
 from provmaster.schemas import DEFAULT_LINK_THRESHOLD
@@ -125,28 +126,34 @@ def org_taxonomy_prediction_quality(spark: SparkSession, folder: str) -> DataFra
 LINK_FEATURES = ["match_score", "contained", "shared_words", "same_zip", "same_city"]
 
 
-def pair_features(pairs: DataFrame, facilities: DataFrame, providers: DataFrame) -> DataFrame:
-    """Evidence that a facility and an organization are the same, for pairs of (ccn, npi).
+def _facility_evidence(facilities: DataFrame) -> DataFrame:
+    """What pairs are judged by, computed once per facility."""
+    return (facilities.select("ccn", F.col("name").alias("facility_name"), F.col("zip5").alias("_fz"),
+                              F.upper(F.trim("city")).alias("_fc"),
+                              F.array_distinct(name_tokens("name")).alias("_fw"),
+                              normalize_name("name").alias("_fn"), token_sorted_name("name").alias("_fs"))
+            .withColumn("_fi", sim.char_indices("_fs")).withColumn("_masks", sim.pattern_masks("_fi"))
+            .withColumn("_fl", F.length("_fs")).drop("_fi", "_fs"))
 
-    Takes the facility and provider dimensions; pairs naming an unknown id drop out. Adds both
-    names, the token-sort match_score, the share of the shorter name's words found in the
-    other (contained), the overlap of both word sets (shared_words), equal postal prefix and
-    city, and cutoff_link: whether the fixed rule links the pair.
-    """
-    fac = facilities.select("ccn", F.col("name").alias("facility_name"), F.col("zip5").alias("_fz"),
-                            F.upper(F.trim("city")).alias("_fc"))
-    org = providers.select("npi", "org_name", "entity_type", F.col("zip5").alias("_oz"),
-                           F.upper(F.trim("city")).alias("_oc"))
-    rows = linkage.with_name_score(pairs.join(fac, "ccn").join(org, "npi"),
-                                   "facility_name", "org_name", "match_score")
-    rows = (rows.withColumn("_fw", F.array_distinct(name_tokens("facility_name")))
-            .withColumn("_ow", F.array_distinct(name_tokens("org_name"))))
+
+def _organization_evidence(providers: DataFrame) -> DataFrame:
+    """What pairs are judged by, computed once per provider."""
+    return (providers.select("npi", "org_name", "entity_type", F.col("zip5").alias("_oz"),
+                             F.upper(F.trim("city")).alias("_oc"),
+                             F.array_distinct(name_tokens("org_name")).alias("_ow"),
+                             token_sorted_name("org_name").alias("_os"))
+            .withColumn("_oi", sim.char_indices("_os")).withColumn("_ol", F.length("_os")).drop("_os"))
+
+
+def _features(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """`columns` and the features of rows holding both sides' evidence."""
     both = F.size(F.array_intersect("_fw", "_ow"))
-    fixed = ((F.col("_fz") == F.col("_oz")) & (normalize_name("facility_name") != "")
+    score = sim.ratio(sim.lcs_length("_fl", "_masks", "_oi"), F.col("_fl"), F.col("_ol"))
+    fixed = ((F.col("_fz") == F.col("_oz")) & (F.col("_fn") != "")
              & (F.col("match_score") >= DEFAULT_LINK_THRESHOLD)
              & F.coalesce(F.col("entity_type") == "2", F.lit(False)))
-    return rows.select(
-        *pairs.columns, "facility_name", "org_name", "match_score",
+    return rows.withColumn("match_score", score).select(
+        *columns, "facility_name", "org_name", "match_score",
         (both / F.greatest(F.least(F.size("_fw"), F.size("_ow")), F.lit(1))).alias("contained"),
         (both / F.greatest(F.size(F.array_union("_fw", "_ow")), F.lit(1))).alias("shared_words"),
         (F.col("_fz") == F.col("_oz")).cast("double").alias("same_zip"),
@@ -154,6 +161,46 @@ def pair_features(pairs: DataFrame, facilities: DataFrame, providers: DataFrame)
         fixed.alias("cutoff_link"))
 
 
+def pair_features(pairs: DataFrame, facilities: DataFrame, providers: DataFrame) -> DataFrame:
+    """Evidence that a facility and an organization are the same, for pairs of (ccn, npi).
+
+    Takes the facility and provider dimensions; pairs naming an unknown id drop out. Adds both
+    names, the token-sort match_score, the share of the shorter name's words found in the
+    other (contained), the overlap of both word sets (shared_words), equal postal prefix and
+    city, and cutoff_link: whether the fixed rule links the pair.
+    """
+    return _features(pairs.join(_facility_evidence(facilities), "ccn")
+                     .join(_organization_evidence(providers), "npi"), pairs.columns)
+
+
+def _join_keys(area: str, city: str, words: str) -> Column:
+    """Everything two sides can have in common, as one array of tagged strings."""
+    places = F.array(F.concat(F.lit("area "), area), F.concat(F.lit("city "), city))
+    return F.array_compact(F.concat(places, F.transform(words, lambda w: F.concat(F.lit("word "), w))))
+
+
+def candidate_features(facilities: DataFrame, providers: DataFrame,
+                       broadcast_rows: int = linkage.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """`pair_features` of each facility with every organization that has anything in common.
+
+    That is the postal prefix, the city or any word of the name, however common; all other
+    pairs lack every feature but a few shared letters. Facilities without a name are skipped.
+    Each pair is made once, at the smallest key it shares, so no pairs are shuffled to find
+    repeated ones. Facilities are broadcast up to `broadcast_rows`, so a common word's
+    organizations stay spread over their partitions.
+    """
+    fac = _facility_evidence(facilities).where("_fn <> ''")
+    org = _organization_evidence(providers.where("entity_type = '2'"))
+    keys = fac.select("ccn", _join_keys("_fz", "_fc", "_fw").alias("_fk"))
+    keys = keys.select("*", F.explode("_fk").alias("_key"))
+    if facilities.count() <= broadcast_rows:
+        fac, keys = F.broadcast(fac), F.broadcast(keys)
+    org = org.withColumn("_ok", _join_keys("_oz", "_oc", "_ow"))
+    pairs = (org.select("*", F.explode("_ok").alias("_key")).join(keys, "_key")
+             .where(F.array_min(F.array_intersect("_fk", "_ok")) == F.col("_key")))
+    return _features(pairs.join(fac, "ccn"), ["ccn", "npi"])
+
+
 def review_decisions(reviews: DataFrame) -> DataFrame:
     """The latest decision on each reviewed pair: ccn, npi, is_match.
 
@@ -180,18 +227,17 @@ def with_link_probability(train: DataFrame, rows: DataFrame) -> DataFrame:
         *rows.columns, probability.alias("link_probability"), (probability >= 0.5).alias("model_link"))
 
 
-def link_match_model(spark: SparkSession, folder: str, candidates: int = 3) -> DataFrame:
+def link_match_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each facility's likeliest organization, by a model learned from all reviewed links.
 
-    The model chooses among the `candidates` organizations of the facility's postal area with
-    the most similar names, and its decision stands next to the fixed cutoff's.
+    The model judges every organization that shares the facility's postal area, its city or a
+    word of its name, and its decision stands next to the fixed cutoff's.
     """
     facilities, providers = checkpointed(dim_ccn(spark, folder)), checkpointed(dim_npi(spark, folder))
     reviewed = review_decisions(read_table(spark, folder, "link_reviews"))
-    similar = linkage.ranked(linkage.scored_pairs(facilities, providers), candidates)
     judged = with_link_probability(
         checkpointed(pair_features(reviewed, facilities, providers)),
-        pair_features(similar.select("ccn", "npi"), facilities, providers))
+        candidate_features(facilities, providers))
     likeliest = Window.partitionBy("ccn").orderBy(F.desc("link_probability"), "npi")
     return (judged.withColumn("_r", F.row_number().over(likeliest)).where("_r = 1")
             .select("ccn", "facility_name", "npi", "org_name", "match_score", "link_probability",

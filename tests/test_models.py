@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from provmaster.plans import models
+from provmaster.plans.master import dim_ccn, dim_npi
 
 
 def test_specialty_model_learns_name_words(spark):
@@ -66,3 +69,28 @@ def test_learned_links_make_no_more_errors_than_the_cutoff(spark, data_root):
 def test_each_facility_gets_one_likeliest_organization(spark, sf001):
     links = models.link_match_model(spark, sf001)
     assert 0 < links.count() == links.select("ccn").distinct().count()
+
+
+def test_learned_links_reach_beyond_the_postal_area(spark, sf001):
+    links = models.link_match_model(spark, sf001).where("model_link").select("ccn", "npi")
+    linked = models.pair_features(links, dim_ccn(spark, sf001), dim_npi(spark, sf001))
+    assert linked.where("same_zip = 0").count() > 0
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_every_organization_with_something_in_common_is_judged(spark, broadcast_rows):
+    # made-up names and places
+    facilities = spark.createDataFrame(
+        [("A", "Oak Hospital", "11111", "Elm"), ("B", "Pine Clinic", "22222", None), ("C", None, "11111", "Elm")],
+        "ccn string, name string, zip5 string, city string")
+    names = ["Oak Hospital", "Hospital Oak Oak", "Fir Hospital", "Fir Dental", "Pine", None]
+    places = [("11111", "elm "), ("33333", "Elm"), ("22222", "Ash"), ("44444", None)]
+    orgs = [(str(i), n, "2", z, c) for i, (n, (z, c)) in enumerate((n, p) for n in names for p in places)]
+    providers = spark.createDataFrame([*orgs, ("99", "Oak Hospital", "1", "11111", "Elm")],
+                                      "npi string, org_name string, entity_type string, zip5 string, city string")
+    every = facilities.where("name is not null").select("ccn").crossJoin(
+        providers.where("entity_type = '2'").select("npi"))
+    want = models.pair_features(every, facilities, providers).where(
+        "contained > 0 or same_zip > 0 or same_city > 0").collect()
+    got = models.candidate_features(facilities, providers, broadcast_rows).collect()
+    assert sorted(got) == sorted(want) and 0 < len(got) < every.count()
