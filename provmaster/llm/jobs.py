@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provmaster.llm import (
-    exact_dedup, language_id, line_dedup, neighbours, packing, pieces, quality, repeated_text,
-    sharding, simhash,
+    exact_dedup, exact_search, language_id, line_dedup, neighbours, packing, periodic_runs, pieces,
+    quality, repeated_text, sharding, simhash, turn_repair,
 )
 from provmaster.llm.corpus import id_remainder, tokenizer_file
 
@@ -101,3 +101,30 @@ def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
     kept = line_dedup.remove_boilerplate(spark.read.parquet(f"{folder}/documents.parquet"),
                                          BOILERPLATE_SITES)
     return kept.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def best_fixed_point_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding, exactly, in steps of 1/64."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return exact_search.search(vectors, vectors.where("vec_id % 20 = 0"), NEIGHBOURS, steps=64)
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Documents' runs of repeated words: their number, the strongest, and digests of the rest."""
+    found = periodic_runs.collapse_runs(docs)
+    listed = "transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n'))"
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.expr(listed), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Each conversation's faults, cheapest edits and a digest of its repaired turns."""
+    report, repaired = turn_repair.repair(turns)
+    line = F.struct("segment", "nth", F.concat("role", F.lit(":"), "text").alias("line"))
+    whole = repaired.groupBy("conv_id").agg(
+        F.array_join(F.sort_array(F.collect_list(line))["line"], "\n").alias("whole"))
+    return report.join(whole, "conv_id", "left").select(
+        report["*"], F.sha2(F.coalesce("whole", F.lit("")), 256).alias("repaired_sha256"))
