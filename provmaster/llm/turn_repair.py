@@ -17,9 +17,10 @@ is sorted by many tasks. Only its symbols, one byte a turn, then meet in one tas
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -93,20 +94,22 @@ class BlockTables:
                     self.vectors.append(costs)
                 row.append((self.vectors.index(costs), low))
             before.append(row)
-        self.one, self.one_added = np.moveaxis(np.array(before), 2, 0)
-        self.block, self.added = self.one, self.one_added
+        one, one_added = np.moveaxis(np.array(before), 2, 0)
+        block, added = one, one_added
         for _ in range(BLOCK - 1):
             # One more symbol in front of blocks already known.
-            self.added = (self.added[:, None] + self.one_added[self.block].transpose(0, 2, 1)).reshape(len(before), -1)
-            self.block = self.one[self.block].transpose(0, 2, 1).reshape(len(before), -1)
+            added = (added[:, None] + one_added[block].transpose(0, 2, 1)).reshape(len(before), -1)
+            block = one[block].transpose(0, 2, 1).reshape(len(before), -1)
+        self.one, self.one_added, self.block, self.added = (
+            table.tolist() for table in (one, one_added, block, added))
         self.steps = {(v, x, s): self._step(v, x, s) for v, x, s in
                       product(range(len(before)), range(len(SYMBOLS)), STATES)}
 
     def _step(self, after: int, symbol: int, state: str) -> list[tuple[str, str]]:
         """Edits up to and with one turn, first in alphabetical order, each with the state after it."""
         left = dict(zip(STATES, self.vectors[after]))
-        low = self.one_added[after, symbol]
-        here = dict(zip(STATES, (c + low for c in self.vectors[self.one[after, symbol]])))
+        low = self.one_added[after][symbol]
+        here = dict(zip(STATES, (c + low for c in self.vectors[self.one[after][symbol]])))
         edits = []
         while True:
             choices = [(edit, to) for edit, price, to in _moves(state, SYMBOLS[symbol])
@@ -117,33 +120,32 @@ class BlockTables:
             if edit != INSERT:
                 return edits
 
-    def cheapest(self, symbols: np.ndarray) -> tuple[int, list[list[tuple[str, str]]]]:
+    def cheapest(self, symbols: str) -> tuple[int, list[list[tuple[str, str]]]]:
         """The least total price, and for each turn the edits up to and with it.
 
-        One more entry stands at the end for what is inserted after the last turn. Every edit
-        comes with the state it leads to.
+        `symbols` has a hexadecimal digit for each turn. One more entry stands at the end for
+        what is inserted after the last turn. Every edit comes with the state it leads to.
         """
-        whole = len(symbols) - len(symbols) % BLOCK
-        vector, total = 0, 0
-        for symbol in symbols[whole:][::-1]:
-            total += int(self.one_added[vector, symbol])
-            vector = int(self.one[vector, symbol])
-        powers = len(SYMBOLS) ** np.arange(BLOCK)[::-1]
-        blocks = symbols[:whole].reshape(-1, BLOCK) @ powers
-        ends = np.zeros(len(blocks), np.int64)
-        for i in range(len(blocks) - 1, -1, -1):
-            ends[i] = vector
-            total += int(self.added[vector, blocks[i]])
-            vector = int(self.block[vector, blocks[i]])
+        blocks = [symbols[i:i + BLOCK] for i in range(0, len(symbols), BLOCK)]
+        vector, total, ends = 0, 0, []
+        for block in reversed(blocks):
+            ends.append(vector)
+            if len(block) == BLOCK:
+                number = int(block, 16)
+                total += self.added[vector][number]
+                vector = self.block[vector][number]
+            else:
+                for symbol in reversed(block):
+                    total += self.one_added[vector][int(symbol, 16)]
+                    vector = self.one[vector][int(symbol, 16)]
         total += self.vectors[vector][0]
         state, trace = STATES[0], []
-        for i in range(0, len(symbols), BLOCK):
-            part = symbols[i:i + BLOCK]
-            after = [int(ends[i // BLOCK]) if i < whole else 0]
-            for symbol in part[:0:-1]:
-                after.append(int(self.one[after[-1], symbol]))
-            for symbol, vector in zip(part.tolist(), after[::-1]):
-                trace.append(self.steps[vector, symbol, state])
+        for block, vector in zip(blocks, reversed(ends)):
+            own = [(int(block[-1], 16), vector)]
+            for symbol in block[-2::-1]:
+                own.append((int(symbol, 16), self.one[own[-1][1]][own[-1][0]]))
+            for symbol, after in reversed(own):
+                trace.append(self.steps[after, symbol, state])
                 state = trace[-1][-1][1]
         last = []
         while state not in COMPLETE:
@@ -208,11 +210,11 @@ _EDITED = pa.schema([("conv_id", pa.int64()), ("segment", pa.int64()), ("steps",
 
 def _edited(conv_id: int, segments: list[dict]):
     """A conversation's cheapest edits, a row for each segment; the first one has the counts."""
-    symbols = np.array([int(c, 16) for part in segments for c in part["symbols"]], np.int64)
-    speakers, faults = np.divmod(symbols, len(FAULTS))
-    follows = [SPEAKERS.index(a) * 4 + SPEAKERS.index(b) for a, b in ("su", "ua", "au")]
-    counts = {name: int((faults == FAULTS.index(name)).sum()) for name in FAULTS[1:]}
-    counts["illegal"] = int((~np.isin(speakers[:-1] * 4 + speakers[1:], follows)).sum())
+    symbols = "".join(part["symbols"] for part in segments)
+    turns = [SYMBOLS[int(symbol, 16)] for symbol in symbols]
+    found = Counter(fault for _, fault in turns)
+    counts = {name: found[name] for name in FAULTS[1:]}
+    counts["illegal"] = sum(a + b not in ("su", "ua", "au") for (a, _), (b, _) in pairwise(turns))
     counts["cost"], trace = tables().cheapest(symbols)
     at = 0
     for nth, part in enumerate(segments):

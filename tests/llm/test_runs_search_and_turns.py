@@ -121,7 +121,7 @@ def test_cheapest_edits():
     rng = random.Random(2)
     for _ in range(1500):
         turns = [rng.choice(turn_repair.SYMBOLS) for _ in range(rng.randint(0, 13))]
-        symbols = np.array([turn_repair.SYMBOLS.index(turn) for turn in turns], np.int64)
+        symbols = "".join(f"{turn_repair.SYMBOLS.index(turn):x}" for turn in turns)
         cost, edits = turn_repair.tables().cheapest(symbols)
         assert (cost, "".join(letter for own in edits for letter, _ in own)) == _cheapest(turns)
 
