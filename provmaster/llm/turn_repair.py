@@ -35,6 +35,7 @@ CUT_SHORT = 1                                  # added for a turn that stays wit
 SPEAKERS = "sua"                               # initials; any other speaker has no place
 FAULTS = ("none", "truncated", "blank", "duplicate")
 BLOCK = 4                                      # symbols looked up at a time
+TURNS_IN_A_TASK = 20_000
 SEGMENT_BITS = 12                              # turns grouped while their order is kept
 NEXT = {"start": {"s": "system", "u": "user"}, "system": {"u": "user"},
         "user": {"a": "assistant"}, "assistant": {"u": "user"}}
@@ -251,7 +252,9 @@ def repair(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
 
     ordered = _in_order(turns, conv_col, turn_col, role_col, text_col)
     counts = "".join(f", {name} long" for name in _COUNTS)
-    edited = written(_symbols(ordered).mapInArrow(
+    # Symbols are so small that Spark would give them all to one task.
+    symbols = _symbols(ordered).repartition(1 + ordered.count() // TURNS_IN_A_TASK)
+    edited = written(symbols.mapInArrow(
         edit, f"conv_id long, segment long, steps array<struct<place: long, edit: string, role: string>>{counts}"),
         "turn-repair")
     span = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")

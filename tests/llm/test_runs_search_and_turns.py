@@ -46,7 +46,7 @@ def test_runs_are_all_found_and_collapsed(spark):
     rng = random.Random(1)
     texts = [_looping_text(rng, rng.choice([30, 200, 500]), rng.choice([1, 2, 3, 90])) for _ in range(150)]
     long = [f"v{i}" for i in range(3000)]
-    texts += [["a"] * 23, ["a"] * 24, long[:2500] * 3 + long, [], ["é 漢"] * 30]
+    texts += [["a"] * 23, ["a"] * 24, long[:2500] * 3 + long[2500:], [], ["\u00e9\u6f22"] * 30]
     rows = [(i, rng.choice([" ", "\n\t "]).join(text) + " ", "x") for i, text in enumerate(texts)]
     rows += [(900, None, "x"), (901, " \r\n", None), (None, "a b", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, runs string")
