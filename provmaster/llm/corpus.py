@@ -77,6 +77,25 @@ def one_row_per_id(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return pick_row_per_key(docs, [id_col], largest=False)
 
 
+def with_own_ids(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """`docs` with an id of its own for every row, so that no text is lost over its id.
+
+    Rows without an id, and all but one row of a repeated id, get new ids above the largest
+    given one. Ids are looked at first, so texts move only if some do need one.
+    """
+    ids = docs.groupBy(f"`{id_col}`").agg(F.count(F.lit(1)).alias("n"))
+    if ids.where(F.col(f"`{id_col}`").isNull() | (F.col("n") > 1)).isEmpty():
+        return docs
+    largest = docs.agg(F.max(f"`{id_col}`")).first()[0] or 0
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "own-ids")
+    keepers = (rows.where(F.col(f"`{id_col}`").isNotNull())
+               .groupBy(f"`{id_col}`").agg(F.min("_row").alias("_row"))
+               .select("_row", F.lit(True).alias("_keeps")))
+    own = F.when(F.col("_keeps"), F.col(f"`{id_col}`")).otherwise(F.col("_row") + (largest + 1))
+    return rows.join(keepers, "_row", "left").select(
+        [own.alias(c) if c == id_col else F.col(f"`{c}`") for c in docs.columns])
+
+
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

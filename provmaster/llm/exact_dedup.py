@@ -23,9 +23,10 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def _split(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose group by `keys` holds several documents, with its size and smallest id."""
+    """Rows whose group by `keys` holds several documents, with its size, smallest id and name."""
     groups = (rows.groupBy(*keys)
-              .agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("first"))
+              .agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("first"),
+                   F.min("row").alias("name"))
               .where("size > 1"))
     return rows.join(groups, keys)
 
@@ -46,15 +47,17 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         plain.select("doc_id", F.sha2("body", 256).alias("text_sha256"),
                      F.length("body").alias("n_bytes"),
                      F.substring("body", 1, first_digit).alias("digit"))
-        .dropDuplicates(["doc_id", "text_sha256"]), "exact-dedup")
+        .dropDuplicates(["doc_id", "text_sha256"])
+        # Groups are named by a row of theirs: an id may stand in several groups.
+        .withColumn("row", F.monotonically_increasing_id()), "exact-dedup")
     open_rows = _split(heads, ["n_bytes", "digit"])
     ended = F.col("n_bytes") <= first_digit
-    finished = [open_rows.where(ended).select("doc_id", "text_sha256", "first", "size")]
-    rest = (open_rows.where(~ended).select("doc_id", "text_sha256", F.col("first").alias("part"))
+    finished = [open_rows.where(ended).select("row", "first", "size")]
+    rest = (open_rows.where(~ended).select("doc_id", "text_sha256", "row", F.col("name").alias("part"))
             .join(plain.select("doc_id", F.sha2("body", 256).alias("text_sha256"),
                                F.expr(f"substring(body, {first_digit + 1})").alias("rest")),
                   ["doc_id", "text_sha256"])
-            .dropDuplicates(["doc_id", "text_sha256"]))
+            .dropDuplicates(["row"]).drop("text_sha256"))
     width = next_digit
     while True:
         rest = written(rest, "exact-dedup")
@@ -63,16 +66,15 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         open_rows = _split(rest.withColumn("digit", F.substring("rest", 1, width)),
                            ["part", "digit"])
         ended = F.length("rest") <= width
-        finished.append(open_rows.where(ended).select("doc_id", "text_sha256", "first", "size"))
+        finished.append(open_rows.where(ended).select("row", "first", "size"))
         rest = open_rows.where(~ended).select(
-            "doc_id", "text_sha256", F.col("first").alias("part"),
+            "doc_id", "row", F.col("name").alias("part"),
             F.expr(f"substring(rest, {width + 1})").alias("rest"))
         width *= growth
     members = finished[0]
     for part in finished[1:]:
         members = members.unionByName(part)
-    return (heads.select("doc_id", "text_sha256")
-            .join(members, ["doc_id", "text_sha256"], "left")
+    return (heads.select("doc_id", "text_sha256", "row").join(members, "row", "left")
             .select("doc_id", F.coalesce("first", "doc_id").alias("keep_id"),
                     F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
                     (F.coalesce("first", "doc_id") == F.col("doc_id")).alias("kept"),

@@ -13,6 +13,10 @@ sort runs in most-significant-digit passes that carry only what is still undecid
 2. The remaining windows are compared by their full bytes, each only with those sharing its
    first digit. Equal groups are exactly the repeated windows.
 
+Surroundings are compared by fingerprints with keys drawn anew for every run. Whatever the
+texts, two different surroundings get the same fingerprint with probability 2^-64, and no text
+can be made to collide, because its writer doesn't know the keys.
+
 Both passes are grouped by hashes of the anchor. Documents are grouped in blocks of bounded
 size and meet the answers for their windows there; texts are shuffled once for both uses.
 """
@@ -70,6 +74,28 @@ def _hashed(words: np.ndarray, at, length: int) -> np.ndarray:
     return total * _C
 
 
+def fingerprint_keys() -> np.ndarray:
+    """Random keys of one run's fingerprints: two rows, a number for each half of a word."""
+    return np.random.default_rng().integers(0, 2**64, (2, 2 * AROUND // 8 + 2), np.uint64)
+
+
+def _fingerprints(words: np.ndarray, at: np.ndarray, more, keys: np.ndarray) -> np.ndarray:
+    """Fingerprints of the `AROUND` bytes from each position and a number below 2^32 of its own.
+
+    Each half is the high half of a sum of 32-bit digits times random keys, which makes any two
+    different inputs equally likely to give any pair of values.
+    """
+    high = np.uint64(32)
+    halves = []
+    for key in keys:
+        total = key[-1] + key[-2] * more
+        for i, step in enumerate(range(0, AROUND, 8)):
+            word = words[at + step]
+            total = total + key[2 * i] * (word >> high) + key[2 * i + 1] * (word & np.uint64(0xFFFFFFFF))
+        halves.append(total >> high)
+    return halves[0] << high | halves[1]
+
+
 class Texts:
     """Several documents' bytes in one buffer, with the anchor of every window."""
 
@@ -108,13 +134,13 @@ class Texts:
         found = self.anchor_of[self.whole].astype(np.int64)
         return found[np.flatnonzero(np.diff(found, prepend=-1))] if len(found) else found
 
-    def surroundings(self, anchors: np.ndarray) -> np.ndarray:
-        """Hash of all windows holding each anchor; bytes of other documents count as 0."""
+    def surroundings(self, anchors: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Fingerprint of all windows holding each anchor; bytes of other documents count as 0."""
         doc = np.searchsorted(self.starts, anchors, "right") - 1
         low, high = self.starts[doc], self.starts[doc + 1]
         inner = (anchors - SPREAD >= low) & (anchors + WINDOW <= high)
         out = np.empty(len(anchors), np.uint64)
-        out[inner] = _hashed(self.words, anchors[inner] - SPREAD, AROUND)
+        out[inner] = _fingerprints(self.words, anchors[inner] - SPREAD, 0, keys)
         edge = np.flatnonzero(~inner)
         if len(edge):
             at = anchors[edge, None] - SPREAD + np.arange(AROUND)
@@ -122,9 +148,9 @@ class Texts:
             cut = np.where(own, self.data[np.where(own, at, 0)], 0).astype(np.uint8)
             flat = np.concatenate([cut.ravel(), np.zeros(8, np.uint8)])
             # How much is cut on each side tells the end of a text from bytes that are 0.
-            cuts = np.argmax(own, 1) * AROUND + np.argmax(own[:, ::-1], 1)
-            out[edge] = (_hashed(_words(flat), np.arange(len(edge)) * AROUND, AROUND)
-                         ^ cuts.astype(np.uint64) * _B)
+            cuts = np.argmax(own, 1) * AROUND + np.argmax(own[:, ::-1], 1) + 1
+            out[edge] = _fingerprints(_words(flat), np.arange(len(edge)) * AROUND,
+                                      cuts.astype(np.uint64), keys)
         return out
 
 
@@ -142,11 +168,11 @@ def _smallest_per_run(new: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.repeat(np.minimum.reduceat(values, starts), np.diff(np.append(starts, len(values))))
 
 
-def _first_digits(docs: DataFrame, buckets: int) -> DataFrame:
+def _first_digits(docs: DataFrame, buckets: int, keys: np.ndarray) -> DataFrame:
     """Anchors of all texts by bucket: where they stand, and two hashes of each.
 
     Half of the anchor's own hash is enough: anchors taken for equal only have their windows
-    compared. The surroundings' hash decides what is removed, so all of it is kept.
+    compared. The surroundings' fingerprint decides what is removed.
     """
     schema = pa.schema([("bucket", pa.int32()), ("ids", pa.binary()), ("starts", pa.binary()),
                         ("anchors", pa.binary()), ("around", pa.binary()), ("at", pa.binary())])
@@ -162,7 +188,7 @@ def _first_digits(docs: DataFrame, buckets: int) -> DataFrame:
                 if not len(at):
                     continue
                 hashes = texts.hashes(at)
-                anchors, around = (hashes >> np.uint64(32)).astype("<u4"), texts.surroundings(at)
+                anchors, around = (hashes >> np.uint64(32)).astype("<u4"), texts.surroundings(at, keys)
                 doc = np.searchsorted(texts.starts, at, "right") - 1
                 rows = []
                 for bucket, part in _grouped((hashes & _ROUTING).astype(np.int64) % buckets):
@@ -265,33 +291,57 @@ def _undecided_windows(docs: pa.Table, answers: pa.Table, buckets: int) -> pa.Ta
                                 schema=_WINDOWS)
 
 
-def _window_hashes(counts: bytes, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's number in its run and the hash of its bytes, for one row of runs."""
-    counts = np.frombuffer(counts, np.uint8).astype(np.int64)
-    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    sizes = counts + WINDOW - 1
-    begins = np.repeat(np.cumsum(sizes) - sizes, counts)
-    words = _words(np.frombuffer(zstandard.decompress(text) + bytes(8), np.uint8))
-    return nth.astype(np.uint8), _hashed(words, begins + nth, WINDOW)
+def _same_bytes(words: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the windows from each position of `a` and `b` hold the same bytes."""
+    same = np.ones(len(a), bool)
+    for step in (*range(0, WINDOW - 8, 8), WINDOW - 8):
+        same &= words[a + step] == words[b + step]
+    return same
+
+
+def _in_groups(words: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of windows with equal ones side by side, and where each group of equals starts.
+
+    Sorting by hash brings equal windows together, and neighbours are compared by their bytes.
+    Should different windows share a hash, those of that hash are sorted by successive bytes.
+    """
+    order = np.argsort(hashes, kind="stable")
+    new = np.ones(len(order), bool)
+    new[1:] = ~_same_bytes(words, at[order[1:]], at[order[:-1]])
+    ranked = hashes[order]
+    mixed = np.unique(ranked[1:][new[1:] & (ranked[1:] == ranked[:-1])])
+    for value in mixed:
+        a, b = np.searchsorted(ranked, value), np.searchsorted(ranked, value, "right")
+        own = order[a:b]
+        digits = [words[at[own] + step] for step in (WINDOW - 8, *range(0, WINDOW - 8, 8))]
+        order[a:b] = own = own[np.lexsort(digits)]
+        new[a + 1:b] = ~_same_bytes(words, at[own[1:]], at[own[:-1]])
+    return order, new
 
 
 def _decide_windows(rows: pd.DataFrame, blocks: int) -> pd.DataFrame:
     """Windows of one bucket whose bytes also start in an earlier document, as bit masks.
 
-    Windows are told apart by a hash of all their bytes, sorted one leading digit at a time.
+    Windows are sorted one leading digit of their hash at a time.
     """
     ids = np.concatenate([_undeltas(v) for v in rows["ids"]])
     at = np.concatenate([_undeltas(v) for v in rows["at"]])
-    counts = np.frombuffer(b"".join(rows["counts"]), np.uint8)
+    counts = np.frombuffer(b"".join(rows["counts"]), np.uint8).astype(np.int64)
+    words = _words(np.frombuffer(b"".join(map(zstandard.decompress, rows["text"])) + bytes(8), np.uint8))
     run = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-    nth, hashes = map(np.concatenate, zip(*map(_window_hashes, rows["counts"], rows["text"])))
+    nth = (np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.uint8)
+    begins = np.cumsum(counts + WINDOW - 1) - (counts + WINDOW - 1)
+    hashes = np.empty(len(run), np.uint64)
+    for a in range(0, len(run), HASHED_AT_ONCE):
+        part = slice(a, a + HASHED_AT_ONCE)
+        hashes[part] = _hashed(words, begins[run[part]] + nth[part], WINDOW)
     masks = np.zeros(len(counts), np.int64)
     for digit in range(1 << DIGIT_BITS):
         part = np.flatnonzero(hashes >> np.uint64(64 - DIGIT_BITS) == digit)
-        part = part[np.argsort(hashes[part])]
-        docs, own = ids[run[part]], hashes[part]
-        new = np.diff(own, prepend=~own[:1]) != 0
-        again = part[_smallest_per_run(new, docs) < docs]
+        order, new = _in_groups(words, begins[run[part]] + nth[part], hashes[part])
+        part = part[order]
+        docs = ids[run[part]]
+        again = part[_smallest_per_run(new, docs) < docs] if len(part) else part
         np.add.at(masks, run[again], np.int64(1) << nth[again].astype(np.int64))
     found = np.flatnonzero(masks)
     found = found[np.lexsort((at[found], ids[found]))]
@@ -355,7 +405,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     blocks = 1 + total // BLOCK_BYTES
     buckets = 1 + total // (8 * BLOCK_BYTES)
     first = written(
-        _first_digits(docs, buckets).groupBy("bucket").applyInPandas(
+        _first_digits(docs, buckets, fingerprint_keys()).groupBy("bucket").applyInPandas(
             lambda rows: _decide_first(rows, blocks),
             "block long, ids binary, at binary, covered binary"), "repeated-text")
     by_block = docs.withColumn("block", F.pmod("doc_id", F.lit(blocks))).groupBy("block")

@@ -68,6 +68,15 @@ def test_equal_texts(docs, nothing, texts):
     assert exact_dedup.equal_texts(nothing).count() == 0
 
 
+def test_groups_stay_apart_when_an_id_repeats(spark):
+    # Document 1 belongs to two groups of texts that go on alike.
+    one, other, ending = "a" * 70, "b" * 70, "c" * 9000
+    rows = [(1, one + ending), (2, one + ending), (4, one + ending), (1, other + ending), (3, other + ending)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.keep_id, r.group_size) for r in exact_dedup.equal_texts(docs).collect()}
+    assert found == {(1, 1, 3), (2, 1, 3), (4, 1, 3), (1, 1, 2), (3, 1, 2)}
+
+
 def test_repeated_passages(docs, nothing, texts):
     window, first, want = repeated_text.WINDOW, {}, {}
     for i, t in texts.items():
@@ -107,6 +116,35 @@ def test_only_repeated_passages_are_removed(spark):
     assert kept == dict(enumerate([*texts[:3], "\0" * 60]))
 
 
+def test_windows_with_one_hash_are_told_apart(spark):
+    # Made-up texts of 50 bytes that differ in 16 bytes and share the hash windows are sorted by.
+    texts = ["riFp.47V m9dW2a4-T H:gdmxR;mb-qMl2ciF;9CQRDgGIlZ-U",
+             "agryRHap>Tx.c@?z-T H:gdmxR;mb-qMl2ciF;9CQRDgGIlZ-U"]
+    rows = [(0, texts[0]), (1, texts[1]), (2, "x" + texts[0]), (3, texts[1] + "y"), (4, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: bytes(r.kept).decode() for r in repeated_text.remove_repeats(docs).collect()}
+    assert kept == {0: texts[0], 1: texts[1], 2: "x", 3: "y", 4: ""}
+
+
+def test_repeated_passages_over_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "BLOCK_BYTES", 1 << 12)
+    monkeypatch.setattr(repeated_text, "CHUNK_BYTES", 1 << 12)
+    rng = random.Random(6)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(n))
+    shared = [prose(30) for _ in range(20)]
+    texts = [prose(rng.randint(0, 60)) + rng.choice(shared)[rng.randrange(40):] + prose(rng.randint(0, 60))
+             for _ in range(300)]
+    window, first = repeated_text.WINDOW, {}
+    for i, t in enumerate(texts):
+        for p in range(len(t) - window + 1):
+            first.setdefault(t[p:p + window], i)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: bytes(r.kept).decode() for r in repeated_text.remove_repeats(docs).collect()}
+    for i, t in enumerate(texts):
+        gone = {q for p in range(len(t) - window + 1) if first[t[p:p + window]] < i for q in range(p, p + window)}
+        assert found[i] == "".join(c for q, c in enumerate(t) if q not in gone)
+
+
 def test_near_duplicates(spark, docs, nothing, texts):
     def mark(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
