@@ -14,6 +14,7 @@ from provmaster.schemas import LIST_SEPARATOR, REGISTRY_COLUMNS, SLOT_COUNT, TIN
 from provmaster.session import new_output_dir, shared_dir
 from provmaster.sources import sinks
 from provmaster.sources import tables as src
+from provmaster.streaming.registry import apply_release, current_table
 
 
 def registry_dedup_by_npi(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +38,19 @@ def registry_weekly_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def registry_bucketed_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The current row per npi, kept by applying one release after another to a bucketed table.
+
+    Every release costs the buckets its npis lie in, not the whole table.
+    """
+    registry = src.registry(spark, folder)
+    table = current_table(spark, new_output_dir(spark, "registry_bucketed"))
+    releases = [r[0] for r in registry.select("source_file").distinct().orderBy("source_file").collect()]
+    for version, release in enumerate(releases):
+        apply_release(table, registry.where(F.col("source_file").eqNullSafe(F.lit(release))), version)
+    return table.read()
+
+
 def registry_release_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Classify each npi touched by weekly files as new, changed or unchanged.
 

@@ -1,2 +1,2 @@
 """Structured Streaming jobs that keep the build's tables current as files arrive,
-upserting into versioned tables so restarts neither lose nor repeat a batch."""
+upserting into bucketed tables so restarts neither lose nor repeat a batch."""

@@ -7,26 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from provmaster.functions.text import postal_prefix
 from provmaster.operators import linkage
+from provmaster.operators.dedup import smallest_name_per_key
+from provmaster.plans.build import dim_ccn
 from provmaster.schemas import (
-    BRIDGE_CCN_SCHEMA, DEFAULT_LINK_THRESHOLD, DIM_CCN_COLUMNS, FACILITY_HEADERS, FACILITY_KEYS,
+    BRIDGE_CCN_SCHEMA, DEFAULT_LINK_THRESHOLD, FACILITY_HEADERS, FACILITY_KEYS,
 )
+from provmaster.sources.bucketed import BucketedTable, replace_keys
 from provmaster.sources.tables import canonical
-from provmaster.streaming.snapshots import VersionedTable
 
 RAW_FACILITY_SCHEMA = T.StructType([T.StructField(h, T.StringType(), True)
                                     for h in FACILITY_HEADERS.values()])
+FACILITY_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in FACILITY_HEADERS])
 
 
-def _link_batch(table: VersionedTable, dim_npi: DataFrame, threshold: float):
-    def run(batch: DataFrame, epoch: int) -> None:
-        previous = table.read(before=epoch)
-        links = linkage.bridge_ccn_npi(batch, dim_npi, threshold)
-        kept = previous.join(batch.select("ccn").distinct(), "ccn", "left_anti")
-        table.write(kept.unionByName(links.select(*kept.columns)), epoch)
-
-    return run
+def _links(spark: SparkSession, table_root: str) -> BucketedTable:
+    return BucketedTable(spark, f"{table_root}/links", BRIDGE_CCN_SCHEMA, ["ccn"])
 
 
 def start_linking(spark: SparkSession, source_dir: str, dim_npi: DataFrame, table_root: str,
@@ -34,24 +30,27 @@ def start_linking(spark: SparkSession, source_dir: str, dim_npi: DataFrame, tabl
                   files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Link facility records arriving in any order against a static organization table.
 
-    The state store keeps each ccn's preferred row (smallest name, NULL last, the other
-    columns breaking ties). Every batch re-links the ccns it touched and replaces their
-    links, so a later row with a smaller name updates or removes the ccn's link. Pass
-    `dim_npi` from written files so each batch reads it instead of recomputing it.
+    One table keeps each ccn's preferred row (the smallest name, NULL last, the other columns
+    breaking ties), another the links. Every batch links the ccns it touched anew, so a later
+    row with a smaller name updates or removes the ccn's link. Pass `dim_npi` from written files
+    so each batch reads it instead of recomputing it.
     """
     raw = (spark.readStream.schema(RAW_FACILITY_SCHEMA)
            .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
-    fac = canonical(raw, FACILITY_HEADERS, FACILITY_KEYS)
-    others = [c for c in fac.columns if c != "ccn"]
-    best = F.min(F.struct(F.col("name").isNull().alias("_n"), F.col("name").alias("_name"),
-                          *[F.col(c) for c in others]))
-    current = (fac.groupBy("ccn").agg(best.alias("_r"))
-               .select("ccn", *[F.col(f"_r.{c}").alias(c) for c in others])
-               .withColumn("zip5", postal_prefix("zip"))
-               .select(*DIM_CCN_COLUMNS))
-    table = VersionedTable(spark, table_root, BRIDGE_CCN_SCHEMA)
-    writer = (current.writeStream.outputMode("update")
-              .foreachBatch(_link_batch(table, dim_npi, threshold))
+    facilities = BucketedTable(spark, f"{table_root}/facilities", FACILITY_SCHEMA, ["ccn"])
+    links = _links(spark, table_root)
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        facilities.upsert(batch, epoch, lambda old, new: smallest_name_per_key(
+            old.unionByName(new.select(*old.columns))))
+        touched = batch.select("ccn").distinct()
+        found = linkage.bridge_ccn_npi(dim_ccn(facilities.read().join(touched, "ccn", "left_semi")),
+                                       dim_npi, threshold)
+        # Touched facilities without a link go along as empty rows, to remove an earlier link.
+        links.upsert(touched.join(found, "ccn", "left"), epoch, lambda old, new: replace_keys(["ccn"])(
+            old, new).where("npi is not null"))
+
+    writer = (canonical(raw, FACILITY_HEADERS, FACILITY_KEYS).writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -59,4 +58,4 @@ def start_linking(spark: SparkSession, source_dir: str, dim_npi: DataFrame, tabl
 
 def links(spark: SparkSession, table_root: str) -> DataFrame:
     """The facility links as last committed."""
-    return VersionedTable(spark, table_root, BRIDGE_CCN_SCHEMA).read()
+    return _links(spark, table_root).read()

@@ -8,37 +8,38 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from provmaster.operators.lookup import two_role_lookup
-from provmaster.schemas import LIST_SEPARATOR, REASSIGNMENT_HEADERS, REASSIGNMENT_KEYS
+from provmaster.operators.rollups import inbound_rollup
+from provmaster.schemas import REASSIGNMENT_HEADERS, REASSIGNMENT_KEYS
+from provmaster.sources.bucketed import BucketedTable
 from provmaster.sources.tables import canonical
-from provmaster.streaming.snapshots import VersionedTable, replace_keys, upsert_batch
 
-INBOUND_STATE_SCHEMA = T.StructType([
-    T.StructField("bill_npi", T.StringType(), True),
-    T.StructField("members", T.ArrayType(T.StringType()), True),
-])
+MEMBER_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in ("bill_npi", "ind_npi")])
 RAW_EDGE_SCHEMA = T.StructType([T.StructField(h, T.StringType(), True)
                                 for h in REASSIGNMENT_HEADERS.values()])
 
 
+def _members(spark: SparkSession, table_root: str) -> BucketedTable:
+    # Both ids choose the bucket, so a very large organization's members lie in all of them.
+    return BucketedTable(spark, table_root, MEMBER_SCHEMA, ["bill_npi", "ind_npi"])
+
+
 def start_inbound(spark: SparkSession, source_dir: str, enrollments: DataFrame,
                   table_root: str, checkpoint_dir: str, files_per_trigger: int = 1,
                   available_now: bool = True) -> StreamingQuery:
-    """Maintain per-organization inbound lists while edge files arrive in any order.
+    """Keep each organization's members while edge files arrive in any order.
 
-    Each arriving edge is resolved against the static enrollment table in both roles
-    (a stream-static join), and the state store keeps each organization's set of
-    individual npis, so a repeated edge never adds to a count. Updated organizations
-    are upserted into the result table.
+    Each arriving edge is resolved against the static enrollment table in both roles (a
+    stream-static join). Members are kept as distinct pairs, so a repeated edge adds nothing.
     """
     raw = (spark.readStream.schema(RAW_EDGE_SCHEMA)
            .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
     edges = canonical(raw, REASSIGNMENT_HEADERS, REASSIGNMENT_KEYS)
-    resolved = two_role_lookup(edges, enrollments)
-    members = (resolved.where(F.col("bill_npi").isNotNull() & F.col("ind_npi").isNotNull())
-               .groupBy("bill_npi").agg(F.collect_set("ind_npi").alias("members")))
-    table = VersionedTable(spark, table_root, INBOUND_STATE_SCHEMA)
-    writer = (members.writeStream.outputMode("update")
-              .foreachBatch(upsert_batch(table, replace_keys(["bill_npi"])))
+    pairs = (two_role_lookup(edges, enrollments).select("bill_npi", "ind_npi")
+             .where("bill_npi is not null and ind_npi is not null"))
+    table = _members(spark, table_root)
+    writer = (pairs.writeStream.foreachBatch(
+                  lambda batch, epoch: table.upsert(batch.distinct(), epoch,
+                                                    lambda old, new: old.unionByName(new).distinct()))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -46,7 +47,4 @@ def start_inbound(spark: SparkSession, source_dir: str, enrollments: DataFrame,
 
 def inbound(spark: SparkSession, table_root: str) -> DataFrame:
     """The inbound lists as last committed: bill_npi, from_npis, in_count."""
-    state = VersionedTable(spark, table_root, INBOUND_STATE_SCHEMA).read()
-    return state.select("bill_npi",
-                        F.array_join(F.array_sort("members"), LIST_SEPARATOR).alias("from_npis"),
-                        F.size("members").cast("long").alias("in_count"))
+    return inbound_rollup(_members(spark, table_root).read())

@@ -7,19 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from provmaster.operators.dedup import registry_date
+from provmaster.operators.dedup import latest_per_key
 from provmaster.schemas import REGISTRY_COLUMNS
-from provmaster.streaming.snapshots import VersionedTable, replace_keys, upsert_batch
+from provmaster.sources.bucketed import BucketedTable
 
 REGISTRY_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in REGISTRY_COLUMNS])
-
-ARRIVAL_SCHEMA = T.StructType([
+ARRIVED_SCHEMA = T.StructType([
+    T.StructField("npi", T.StringType(), True),
     T.StructField("source_file", T.StringType(), True),
     T.StructField("row_count", T.LongType(), True),
-    T.StructField("distinct_npis", T.LongType(), True),
-    T.StructField("new_npis", T.LongType(), True),
 ])
-SEEN_SCHEMA = T.StructType([T.StructField("npi", T.StringType(), True)])
 
 
 def _release_stream(spark: SparkSession, source_dir: str, files_per_trigger: int) -> DataFrame:
@@ -27,72 +24,72 @@ def _release_stream(spark: SparkSession, source_dir: str, files_per_trigger: int
             .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
 
 
+def current_table(spark: SparkSession, table_root: str) -> BucketedTable:
+    return BucketedTable(spark, table_root, REGISTRY_SCHEMA, ["npi"])
+
+
+def apply_release(table: BucketedTable, rows: DataFrame, version: int) -> None:
+    """Merge registry rows into the current-row table, rewriting only the buckets they touch.
+
+    Of an npi's old row and its new ones, the one with the latest update date stays, ties going
+    to the greatest release name. So late rows never win and repeated ones change nothing.
+    """
+    table.upsert(latest_per_key(rows.select(*REGISTRY_COLUMNS)), version,
+                 lambda old, new: latest_per_key(old.unionByName(new)))
+
+
+def _started(rows: DataFrame, apply, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def start_current_rows(spark: SparkSession, source_dir: str, table_root: str,
                        checkpoint_dir: str, files_per_trigger: int = 1,
                        available_now: bool = True) -> StreamingQuery:
-    """Keep the current row per npi while release files arrive.
+    """Keep the current row per npi while release files arrive, in any order.
 
-    The state store holds, per npi, the greatest (update date, release file, row)
-    seen so far: a late row with an older date never wins and a repeated row changes
-    nothing. Each batch's updated npis are upserted into the current-row table.
+    The table itself is the only state: each batch is merged into it (`apply_release`).
     """
-    rows = _release_stream(spark, source_dir, files_per_trigger)
-    others = [c for c in REGISTRY_COLUMNS if c != "npi"]
-    best = F.max(F.struct(registry_date("last_update").alias("_d"), F.col("source_file").alias("_f"),
-                          *[F.col(c) for c in others]))
-    latest = (rows.groupBy("npi").agg(best.alias("_r"))
-              .select("npi", *[F.col(f"_r.{c}").alias(c) for c in others]))
-    table = VersionedTable(spark, table_root, REGISTRY_SCHEMA)
-    writer = (latest.writeStream.outputMode("update")
-              .foreachBatch(upsert_batch(table, replace_keys(["npi"])))
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    table = current_table(spark, table_root)
+    return _started(_release_stream(spark, source_dir, files_per_trigger),
+                    lambda batch, epoch: apply_release(table, batch, epoch), checkpoint_dir, available_now)
 
 
 def current_rows(spark: SparkSession, table_root: str) -> DataFrame:
     """The current-row table as last committed."""
-    return VersionedTable(spark, table_root, REGISTRY_SCHEMA).read()
+    return current_table(spark, table_root).read()
 
 
-def _arrival_merge(seen_table: VersionedTable):
-    def run(batch: DataFrame, epoch: int) -> None:
-        seen = seen_table.read(before=epoch)
-        per_file = batch.groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct("npi").alias("distinct_npis"))
-        first_seen = (batch.groupBy("npi").agg(F.min("source_file").alias("source_file"))
-                      .join(seen, "npi", "left_anti"))
-        new = first_seen.groupBy("source_file").agg(F.count(F.lit(1)).alias("new_npis"))
-        counts = (per_file.join(new, "source_file", "left")
-                  .select("source_file", F.col("row_count").cast("long"),
-                          F.col("distinct_npis").cast("long"),
-                          F.coalesce("new_npis", F.lit(0)).cast("long").alias("new_npis")))
-        root = seen_table.root.rsplit("/", 1)[0]
-        counts.write.mode("overwrite").parquet(f"{root}/counts/epoch={epoch}")
-        seen_table.write(seen.unionByName(batch.select("npi")).distinct(), epoch)
-
-    return run
+def _arrived_table(spark: SparkSession, out_root: str) -> BucketedTable:
+    return BucketedTable(spark, out_root, ARRIVED_SCHEMA, ["npi"])
 
 
 def start_arrival_counts(spark: SparkSession, source_dir: str, out_root: str,
                          checkpoint_dir: str, files_per_trigger: int = 1,
                          available_now: bool = True) -> StreamingQuery:
-    """Per arriving release file: rows, distinct npis, and npis no earlier file held.
+    """Keep how many rows of each npi every release held, for `arrival_counts`.
 
-    Files arrive in release order and each file arrives whole. The npis seen so far are
-    kept as a versioned table; each batch writes its counts to a folder named by its
-    batch id, so a replayed batch overwrites its own counts instead of adding to them.
+    A release may arrive as several files and over several batches.
     """
-    rows = _release_stream(spark, source_dir, files_per_trigger).select("npi", "source_file")
-    seen = VersionedTable(spark, f"{out_root.rstrip('/')}/seen", SEEN_SCHEMA)
-    writer = (rows.writeStream.foreachBatch(_arrival_merge(seen))
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    table = _arrived_table(spark, out_root)
+    key = ["npi", "source_file"]
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        arrived = batch.groupBy(*key).agg(F.count(F.lit(1)).alias("row_count"))
+        table.upsert(arrived, epoch, lambda old, new: old.unionByName(new).groupBy(*key).agg(
+            F.sum("row_count").alias("row_count")))
+
+    return _started(_release_stream(spark, source_dir, files_per_trigger).select(*key),
+                    apply, checkpoint_dir, available_now)
 
 
 def arrival_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    """Counts of every processed release file (one folder per batch)."""
-    counts = spark.read.parquet(f"{out_root.rstrip('/')}/counts")
-    return counts.select(*[F.col(f.name).cast(f.dataType) for f in ARRIVAL_SCHEMA.fields])
+    """Per release: its rows, its distinct npis, and those no release with a smaller name held."""
+    arrived = _arrived_table(spark, out_root).read()
+    new = (arrived.groupBy("npi").agg(F.min("source_file").alias("source_file"))
+           .groupBy("source_file").agg(F.count(F.lit(1)).alias("new_npis")))
+    return (arrived.groupBy("source_file")
+            .agg(F.sum("row_count").alias("row_count"), F.count(F.lit(1)).alias("distinct_npis"))
+            .join(new, "source_file", "left")
+            .select("source_file", "row_count", "distinct_npis",
+                    F.coalesce("new_npis", F.lit(0)).cast("long").alias("new_npis")))
