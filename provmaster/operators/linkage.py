@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from provmaster.functions import similarity as sim
-from provmaster.functions.text import normalize_name, token_sorted_name
+from provmaster.functions.text import name_tokens, normalize_name, token_sorted_name
 from provmaster.schemas import DEFAULT_LINK_THRESHOLD, EXACT_METHOD, FUZZY_METHOD
 
 # Facility rows broadcast to every task at most; each carries 37 bit masks.
@@ -116,6 +116,30 @@ def with_name_score(rows: DataFrame, left: str, right: str, score: str) -> DataF
     return names.withColumn(score, value).select(*rows.columns, score)
 
 
+def normalized_address(col: str) -> F.Column:
+    """Upper-cased street or city text with runs of spaces collapsed; NULL if blank."""
+    return F.nullif(F.trim(F.regexp_replace(F.upper(F.col(col)), " +", " ")), F.lit(""))
+
+
+def likely_pairs(dim_ccn: DataFrame, organizations: DataFrame, rarest: int = 1) -> DataFrame:
+    """Pairs (ccn, npi) worth comparing, wherever the two are registered.
+
+    They stand at one street line, or the organization's name holds one of the `rarest` words
+    of the facility's, by how many organizations use a word. A word that none uses counts too,
+    so a misspelt name isn't compared by CENTER instead. Pairs so grow with the facilities.
+    """
+    org_words = organizations.select("npi", F.explode(F.array_distinct(name_tokens("org_name"))).alias("word"))
+    use = org_words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    by_use = Window.partitionBy("ccn").orderBy("n", "word")
+    telling = (dim_ccn.select("ccn", F.explode(F.array_distinct(name_tokens("name"))).alias("word"))
+               .join(use, "word", "left").withColumn("_r", F.row_number().over(by_use))
+               .where(F.col("_r") <= rarest).select("ccn", "word"))
+    streets = [side.select(key, normalized_address(street).alias("street")).where("street is not null")
+               for side, key, street in ((dim_ccn, "ccn", "addr"), (organizations, "npi", "addr1"))]
+    return (telling.join(org_words, "word").select("ccn", "npi")
+            .unionByName(streets[0].join(streets[1], "street").select("ccn", "npi")).distinct())
+
+
 def ranked(pairs: DataFrame, k: int) -> DataFrame:
     """The k best candidates per facility: score descending, then smallest npi.
 

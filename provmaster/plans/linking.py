@@ -146,11 +146,6 @@ def link_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.link_rollup(bridge_ccn_npi(spark, folder))
 
 
-def normalized_address(col: str) -> F.Column:
-    """Upper-cased street or city text with runs of spaces collapsed; NULL if blank."""
-    return F.nullif(F.trim(F.regexp_replace(F.upper(F.col(col)), " +", " ")), F.lit(""))
-
-
 def address_links(dim_ccn: DataFrame, dim_npi: DataFrame) -> DataFrame:
     """Facilities and organizations at the same street line and city in one postal prefix.
 
@@ -159,11 +154,11 @@ def address_links(dim_ccn: DataFrame, dim_npi: DataFrame) -> DataFrame:
     name-based links. Rows with a NULL or blank street or city never match.
     """
     fac = dim_ccn.select("ccn", F.col("name").alias("facility_name"), "zip5",
-                         normalized_address("addr").alias("_a"),
-                         normalized_address("city").alias("_c"))
+                         linkage.normalized_address("addr").alias("_a"),
+                         linkage.normalized_address("city").alias("_c"))
     org = dim_npi.where(F.col("entity_type") == "2").select(
         "npi", "org_name", F.col("zip5").alias("_z"),
-        normalized_address("addr1").alias("_oa"), normalized_address("city").alias("_oc"))
+        linkage.normalized_address("addr1").alias("_oa"), linkage.normalized_address("city").alias("_oc"))
     joined = fac.join(org, (fac["zip5"] == org["_z"]) & (fac["_a"] == org["_oa"])
                       & (fac["_c"] == org["_oc"]))
     return joined.select("ccn", "facility_name", "npi", "org_name", "zip5")

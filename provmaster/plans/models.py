@@ -173,34 +173,6 @@ def pair_features(pairs: DataFrame, facilities: DataFrame, providers: DataFrame)
                      .join(_organization_evidence(providers), "npi"), pairs.columns)
 
 
-def _join_keys(area: str, city: str, words: str) -> Column:
-    """Everything two sides can have in common, as one array of tagged strings."""
-    places = F.array(F.concat(F.lit("area "), area), F.concat(F.lit("city "), city))
-    return F.array_compact(F.concat(places, F.transform(words, lambda w: F.concat(F.lit("word "), w))))
-
-
-def candidate_features(facilities: DataFrame, providers: DataFrame,
-                       broadcast_rows: int = linkage.DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """`pair_features` of each facility with every organization that has anything in common.
-
-    That is the postal prefix, the city or any word of the name, however common; all other
-    pairs lack every feature but a few shared letters. Facilities without a name are skipped.
-    Each pair is made once, at the smallest key it shares, so no pairs are shuffled to find
-    repeated ones. Facilities are broadcast up to `broadcast_rows`, so a common word's
-    organizations stay spread over their partitions.
-    """
-    fac = _facility_evidence(facilities).where("_fn <> ''")
-    org = _organization_evidence(providers.where("entity_type = '2'"))
-    keys = fac.select("ccn", _join_keys("_fz", "_fc", "_fw").alias("_fk"))
-    keys = keys.select("*", F.explode("_fk").alias("_key"))
-    if facilities.count() <= broadcast_rows:
-        fac, keys = F.broadcast(fac), F.broadcast(keys)
-    org = org.withColumn("_ok", _join_keys("_oz", "_oc", "_ow"))
-    pairs = (org.select("*", F.explode("_ok").alias("_key")).join(keys, "_key")
-             .where(F.array_min(F.array_intersect("_fk", "_ok")) == F.col("_key")))
-    return _features(pairs.join(fac, "ccn"), ["ccn", "npi"])
-
-
 def review_decisions(reviews: DataFrame) -> DataFrame:
     """The latest decision on each reviewed pair: ccn, npi, is_match.
 
@@ -230,14 +202,16 @@ def with_link_probability(train: DataFrame, rows: DataFrame) -> DataFrame:
 def link_match_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each facility's likeliest organization, by a model learned from all reviewed links.
 
-    The model judges every organization that shares the facility's postal area, its city or a
-    word of its name, and its decision stands next to the fixed cutoff's.
+    The model judges the organizations at the facility's address and those sharing the most
+    telling word of its name, and its decision stands next to the fixed cutoff's. Facilities
+    without any such organization give no row.
     """
     facilities, providers = checkpointed(dim_ccn(spark, folder)), checkpointed(dim_npi(spark, folder))
     reviewed = review_decisions(read_table(spark, folder, "link_reviews"))
     judged = with_link_probability(
         checkpointed(pair_features(reviewed, facilities, providers)),
-        candidate_features(facilities, providers))
+        pair_features(checkpointed(linkage.likely_pairs(facilities, providers.where("entity_type = '2'"))),
+                      facilities, providers))
     likeliest = Window.partitionBy("ccn").orderBy(F.desc("link_probability"), "npi")
     return (judged.withColumn("_r", F.row_number().over(likeliest)).where("_r = 1")
             .select("ccn", "facility_name", "npi", "org_name", "match_score", "link_probability",
@@ -250,6 +224,7 @@ def link_quality(decided: DataFrame) -> DataFrame:
     Takes pairs with `pair_features` and is_match; the model learns from the other
     facilities' pairs. One row per method: pairs, accepted (by reviewers), linked (by the
     method), hits, errors, precision and recall, NULL where nothing was linked or accepted.
+    Without held-out pairs, both methods count 0.
     """
     decided = checkpointed(decided.withColumn("_held_out", F.col("ccn").rlike("[0-9]$")))
     judged = with_link_probability(decided.where("not _held_out"), decided.where("_held_out"))
@@ -259,6 +234,8 @@ def link_quality(decided: DataFrame) -> DataFrame:
     counts = judged.select("is_match", methods).groupBy("method").agg(
         F.count(F.lit(1)).alias("pairs"), F.count_if("is_match").alias("accepted"),
         F.count_if("link").alias("linked"), F.count_if(F.col("is_match") & F.col("link")).alias("hits"))
+    methods = decided.sparkSession.createDataFrame([("cutoff_88",), ("model",)], "method string")
+    counts = methods.join(counts, "method", "left").fillna(0)
     return counts.select("*", F.expr("accepted + linked - 2 * hits").alias("errors"),
                          F.expr("hits / nullif(linked, 0)").alias("precision"),
                          F.expr("hits / nullif(accepted, 0)").alias("recall"))

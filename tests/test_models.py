@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
-import pytest
+import numpy as np
+from pyspark.sql import functions as F
 
-from provmaster.plans import models
-from provmaster.plans.master import dim_ccn, dim_npi
+from provmaster.operators import linkage
+from provmaster.plans import link_weights, models
+from provmaster.plans.master import bridge_ccn_npi, dim_ccn, dim_npi
+from provmaster.sources.tables import read_table
 
 
 def test_specialty_model_learns_name_words(spark):
@@ -77,20 +81,46 @@ def test_learned_links_reach_beyond_the_postal_area(spark, sf001):
     assert linked.where("same_zip = 0").count() > 0
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_every_organization_with_something_in_common_is_judged(spark, broadcast_rows):
-    # made-up names and places
+def test_only_likely_pairs_are_compared(spark):
+    # made-up names and addresses; HOSPITAL is common, and nobody else writes OKA
     facilities = spark.createDataFrame(
-        [("A", "Oak Hospital", "11111", "Elm"), ("B", "Pine Clinic", "22222", None), ("C", None, "11111", "Elm")],
-        "ccn string, name string, zip5 string, city string")
-    names = ["Oak Hospital", "Hospital Oak Oak", "Fir Hospital", "Fir Dental", "Pine", None]
-    places = [("11111", "elm "), ("33333", "Elm"), ("22222", "Ash"), ("44444", None)]
-    orgs = [(str(i), n, "2", z, c) for i, (n, (z, c)) in enumerate((n, p) for n in names for p in places)]
-    providers = spark.createDataFrame([*orgs, ("99", "Oak Hospital", "1", "11111", "Elm")],
-                                      "npi string, org_name string, entity_type string, zip5 string, city string")
-    every = facilities.where("name is not null").select("ccn").crossJoin(
-        providers.where("entity_type = '2'").select("npi"))
-    want = models.pair_features(every, facilities, providers).where(
-        "contained > 0 or same_zip > 0 or same_city > 0").collect()
-    got = models.candidate_features(facilities, providers, broadcast_rows).collect()
-    assert sorted(got) == sorted(want) and 0 < len(got) < every.count()
+        [("A", "Oak Hospital", "1 Elm St"), ("B", "Oka Hospital", "2  elm st"), ("C", None, " "), ("D", "Hospital", None)],
+        "ccn string, name string, addr string")
+    organizations = spark.createDataFrame(
+        [("1", "Hospital Oak Oak", "9 Ash St"), ("2", "Fir Hospital", "2 Elm St"), ("3", None, None), ("4", "Pine", " ")],
+        "npi string, org_name string, addr1 string")
+    pairs = linkage.likely_pairs(facilities, organizations).collect()
+    assert sorted(tuple(p) for p in pairs) == [("A", "1"), ("B", "2"), ("D", "1"), ("D", "2")]
+
+
+def test_link_quality_without_held_out_reviews_has_both_methods(spark, sf001):
+    pairs = spark.createDataFrame([("00000X", "1", True)], "ccn string, npi string, is_match boolean")
+    decided = models.pair_features(pairs, dim_ccn(spark, sf001), dim_npi(spark, sf001)).where("false")
+    found = {r.method: (r.pairs, r.errors, r.precision, r.recall) for r in models.link_quality(decided).collect()}
+    assert found == {"cutoff_88": (0, 0, None, None), "model": (0, 0, None, None)}
+
+
+def test_weights_are_learned_from_patterns_alone():
+    # A tenth of the pairs match; each comparison is right nine times out of ten.
+    patterns = []
+    for name, street, place in product(("same", "other"), ("same", "other"), ("area", "elsewhere")):
+        agree = [name == "same", street == "same", place == "area"]
+        share = lambda right: np.prod([right if a else 1 - right for a in agree])
+        patterns.append({"name": name, "street": street, "place": place,
+                         "n": 1e6 * (0.1 * share(0.9) + 0.9 * share(0.1))})
+    common, shares = link_weights.learned_weights(patterns, rounds=3000)
+    assert abs(common - 0.1) < 0.01
+    for comparison, level in (("name", "same"), ("street", "same"), ("place", "area")):
+        assert np.allclose(shares[comparison][level], (0.9, 0.1), atol=0.01)
+
+
+def test_unreviewed_weights_make_no_more_errors_than_the_cutoff(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    links = link_weights.link_em_model(spark, folder).cache()
+    assert links.count() == links.select("ccn").distinct().count() > 100
+    assert links.where("match_probability < 0.5 or match_probability > 1").isEmpty()
+    reviewed = models.review_decisions(read_table(spark, folder, "link_reviews"))
+    errors = [reviewed.join(found.select("ccn", "npi", F.lit(True).alias("linked")), ["ccn", "npi"], "left")
+              .where(F.col("is_match") != F.coalesce("linked", F.lit(False))).count()
+              for found in (links, bridge_ccn_npi(spark, folder))]
+    assert errors[0] < errors[1]
