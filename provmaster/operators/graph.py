@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from provmaster.session import checkpointed, new_output_dir, remove_output_dir
 
 
-def _saved(df: DataFrame) -> tuple[DataFrame, str]:
+def saved(df: DataFrame, job: str) -> tuple[DataFrame, str]:
     """`df` written to a folder of its own and read back, with that folder."""
     spark = df.sparkSession
-    folder = new_output_dir(spark, "components")
+    folder = new_output_dir(spark, job)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder), folder
 
@@ -37,10 +37,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     spark = edges.sparkSession
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull())
-    both, both_folder = _saved(
-        e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels, folder = _saved(both.groupBy("a").agg(F.min("b").alias("m")).select(
-        F.col("a").alias("node"), F.least("a", "m").alias("label"), F.lit(True).alias("moved")))
+    both, both_folder = saved(
+        e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "components")
+    labels, folder = saved(both.groupBy("a").agg(F.min("b").alias("m")).select(
+        F.col("a").alias("node"), F.least("a", "m").alias("label"), F.lit(True).alias("moved")), "components")
     while not labels.where("moved").isEmpty():
         nearest = (both.join(labels, both["a"] == labels["node"])
                    .groupBy(both["b"].alias("node")).agg(F.min("label").alias("offer")))
@@ -55,7 +55,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             "node", F.least("label", "pl").alias("label"),
             (F.least("label", "pl") < F.col("old")).alias("moved"))
         previous = folder
-        labels, folder = _saved(jumped)
+        labels, folder = saved(jumped, "components")
         remove_output_dir(spark, previous)
     remove_output_dir(spark, both_folder)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))

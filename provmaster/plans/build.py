@@ -22,6 +22,7 @@ from provmaster.schemas import (
     DEFAULT_LINK_THRESHOLD, DIM_CCN_COLUMNS, DIM_NPI_COLUMNS, MASTER_COLUMNS,
     REL_REASSIGNMENT_COLUMNS, SLOT_COUNT,
 )
+from provmaster.session import checkpointed
 from provmaster.sources import sinks
 from provmaster.sources import tables as src
 
@@ -165,9 +166,9 @@ def build_tables(registry: DataFrame, enrollments: DataFrame | None,
                  reassignments: DataFrame | None, facilities: DataFrame,
                  threshold: float = DEFAULT_LINK_THRESHOLD, assume_unique: bool = False,
                  method: str = "fuzzy") -> dict[str, DataFrame]:
-    """The seven tables as lazy DataFrames (nothing is computed or written)."""
+    """The seven tables as lazy DataFrames; only `dim_npi`, which others build on, is computed."""
     spark = registry.sparkSession
-    d_npi = dim_npi(registry, assume_unique)
+    d_npi = checkpointed(dim_npi(registry, assume_unique))
     b_tax = bridge_npi_taxonomy(registry)
     if reassignments is None or enrollments is None:
         rel = src.empty_rel_reassignment(spark)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from provmaster.functions.text import full_name, token_sorted_name
 from provmaster.operators import graph, rollups
+from provmaster.operators.cores import core_numbers
 from provmaster.operators.dedup import distinct_with_counts
 from provmaster.operators.linkage import with_name_score
 from provmaster.operators.lookup import two_role_lookup as lookup
@@ -124,6 +125,12 @@ def reassignment_components(spark: SparkSession, folder: str) -> DataFrame:
                         F.col("size").alias("component_size"))
 
 
+def reassignment_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each provider sits in the reassignment network, and its number of neighbours."""
+    cores = core_numbers(rel_reassignment(spark, folder), "ind_npi", "bill_npi")
+    return cores.select(F.col("node").alias("npi"), "core", "neighbours")
+
+
 def name_mismatches(enrollments: DataFrame, dims: DataFrame,
                     threshold: float = DEFAULT_LINK_THRESHOLD) -> DataFrame:
     """Distinct enrollment names scoring below `threshold` against the registry's name.
