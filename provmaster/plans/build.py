@@ -22,7 +22,7 @@ from provmaster.schemas import (
     DEFAULT_LINK_THRESHOLD, DIM_CCN_COLUMNS, DIM_NPI_COLUMNS, MASTER_COLUMNS,
     REL_REASSIGNMENT_COLUMNS, SLOT_COUNT,
 )
-from provmaster.session import checkpointed
+from provmaster.session import new_output_dir
 from provmaster.sources import sinks
 from provmaster.sources import tables as src
 
@@ -166,9 +166,14 @@ def build_tables(registry: DataFrame, enrollments: DataFrame | None,
                  reassignments: DataFrame | None, facilities: DataFrame,
                  threshold: float = DEFAULT_LINK_THRESHOLD, assume_unique: bool = False,
                  method: str = "fuzzy") -> dict[str, DataFrame]:
-    """The seven tables as lazy DataFrames; only `dim_npi`, which others build on, is computed."""
+    """The seven tables as lazy DataFrames.
+
+    Only `dim_npi`, which others build on, is computed at once and kept as a table in the
+    shared folder, so that the registry's rows are ranked a single time.
+    """
     spark = registry.sparkSession
-    d_npi = checkpointed(dim_npi(registry, assume_unique))
+    d_npi = spark.read.parquet(sinks.write_parquet(dim_npi(registry, assume_unique),
+                                                   new_output_dir(spark, "dim_npi")))
     b_tax = bridge_npi_taxonomy(registry)
     if reassignments is None or enrollments is None:
         rel = src.empty_rel_reassignment(spark)
