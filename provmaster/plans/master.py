@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from provmaster.operators.clustering import along_curve
 from provmaster.plans import build as b
 from provmaster.plans.sources import load
 from provmaster.schemas import DEFAULT_LINK_THRESHOLD, MASTER_COLUMNS
@@ -136,15 +137,21 @@ def bridge_sorted(spark: SparkSession, folder: str) -> DataFrame:
 def parquet_state_slice(spark: SparkSession, folder: str, state: str = "IL") -> DataFrame:
     """A one-state organization slice read from the published master.
 
-    The state and type filters are applied at the Parquet read (pushed filters), so
-    row groups outside the slice are skipped.
+    The master is clustered by state, type and specialty, and the filters are applied at the
+    Parquet read, so most row groups outside the slice are skipped.
     """
-    out = new_output_dir(spark, "parquet_state_slice")
-    sinks.write_parquet(provider_master(spark, folder), out)
-    return (spark.read.parquet(out)
+    return (master_clustered(spark, folder)
             .where((F.col("state") == F.lit(state)) & (F.col("entity_type") == "2")))
 
 
+def master_clustered(spark: SparkSession, folder: str) -> DataFrame:
+    """The master published so that filters by state, type or specialty skip most of it."""
+    out = new_output_dir(spark, "master_clustered")
+    master = spark.read.parquet(sinks.write_parquet(provider_master(spark, folder), f"{out}/as_built"))
+    clustered = along_curve(master, ["state", "entity_type", "primary_taxonomy"])
+    return spark.read.parquet(sinks.write_parquet(clustered, f"{out}/clustered"))
+
+
 def build_from_files(spark: SparkSession, registry: str | list[str],
                      enrollments: str | list[str], facilities: str | list[str], out_dir: str,
                      reassignments: str | list[str] | None = None,

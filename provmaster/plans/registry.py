@@ -56,7 +56,7 @@ def registry_release_changes(spark: SparkSession, folder: str) -> DataFrame:
 
     The full file is the release with the smallest file name (one scalar aggregate). A weekly npi is unchanged
     when some full-file row equals its latest weekly row in every column but the update
-    date and file name. Rows are compared through an exact text key of their columns,
+    date and file name. The full file is cut to the weekly npis first. Rows are compared through an exact text key of their columns,
     joined on (npi, key), so no npi's rows are gathered in one place.
     """
     reg = src.registry(spark, folder)
@@ -67,7 +67,7 @@ def registry_release_changes(spark: SparkSession, folder: str) -> DataFrame:
     weekly = tagged.where(~F.col("_is_full")).drop("_is_full")
     latest = dedup.latest_per_key(weekly).select("npi", key.alias("_key"))
     counts = weekly.groupBy("npi").agg(F.count(F.lit(1)).alias("weekly_rows"))
-    full = tagged.where(F.col("_is_full"))
+    full = tagged.where(F.col("_is_full")).join(counts.select("npi"), "npi", "left_semi")
     full_npis = full.select(F.col("npi").alias("_fn")).distinct()
     full_keys = full.select(F.col("npi").alias("_kn"), key.alias("_fk")).distinct()
     joined = (latest.join(counts, "npi")

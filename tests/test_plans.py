@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
+import pyarrow.parquet as pq
+
+from provmaster.operators.clustering import along_curve
 from provmaster.plans import master
 
 
@@ -11,3 +16,28 @@ def test_the_registry_is_ranked_once(spark, sf0001):
         # dim_npi is read back as a table; no ranking of registry rows by update date is left.
         assert "_updated" not in result._jdf.queryExecution().optimizedPlan().toString()
         assert any("/dim_npi/" in file for file in result.inputFiles())
+
+
+def test_clustered_rows_let_filters_skip_row_groups(spark, tmp_path):
+    # made-up codes
+    rng = random.Random(2)
+    rows = [(rng.choice(["CA", "IL", "NY", "TX", None]), rng.choice("12"), f"{rng.randrange(40):02}", i)
+            for i in range(8000)]
+    table = spark.createDataFrame(rows, "state string, type string, code string, n int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "32")
+        along_curve(table, ["state", "type", "code"]).write.parquet(f"{tmp_path}/t")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted(map(str, spark.read.parquet(f"{tmp_path}/t").collect())) == sorted(map(str, table.collect()))
+    groups = [pq.ParquetFile(file).metadata.row_group(0) for file in (tmp_path / "t").glob("*.parquet")]
+    groups = [g for g in groups if g.num_rows]
+
+    def read(column, value):
+        spans = [g.column(column).statistics for g in groups]
+        return sum(s.has_min_max and s.min <= value <= s.max for s in spans) / len(groups)
+
+    assert len(groups) > 20
+    assert read(0, "IL") < 0.5 and read(1, "2") < 0.7 and read(2, "07") < 0.5
