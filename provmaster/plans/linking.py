@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from provmaster.functions.text import normalize_name
+from provmaster.functions.text import normalize_name, token_sorted_name
 from provmaster.operators import linkage, rollups
+from provmaster.operators.assignment import one_to_one
+from provmaster.plans import build as b
 from provmaster.plans.master import _dims, bridge_ccn_npi
 from provmaster.schemas import DEFAULT_LINK_THRESHOLD
+from provmaster.session import checkpointed
+from provmaster.sources import tables as src
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -168,3 +172,33 @@ def facility_address_links(spark: SparkSession, folder: str) -> DataFrame:
     """Facility and organization pairs sharing postal prefix, street line and city."""
     d_ccn, d_npi = _dims(spark, folder)
     return address_links(d_ccn, d_npi)
+
+
+def assigned_facilities(dim_ccn: DataFrame, dim_npi: DataFrame,
+                        threshold: float = DEFAULT_LINK_THRESHOLD) -> DataFrame:
+    """One organization per facility and one facility per organization: ccn, npi, match_score.
+
+    The links, each scoring at least `threshold` (above 0), have the greatest possible sum of
+    scores. Facilities or organizations of one postal prefix whose names have the same words are
+    alike, so only one of each is scored and their number never multiplies the pairs.
+    """
+    fac = checkpointed(dim_ccn.select("ccn", "name", "zip5", token_sorted_name("name").alias("words"))
+                       .where("words <> ''"))
+    org = checkpointed(dim_npi.where("entity_type = '2'").select(
+        "npi", "org_name", "zip5", "entity_type", token_sorted_name("org_name").alias("words")).where("words <> ''"))
+    one_fac = fac.groupBy("zip5", "words").agg(F.min("ccn").alias("ccn"), F.min("name").alias("name"))
+    one_org = org.groupBy("zip5", "words").agg(F.min("npi").alias("npi"), F.min("org_name").alias("org_name"),
+                                               F.min("entity_type").alias("entity_type"))
+    pairs = (linkage.scored_pairs(one_fac, one_org, threshold).where(F.col("match_score") >= F.lit(float(threshold)))
+             .select(F.col("ccn").alias("a"), F.col("npi").alias("b"), F.col("match_score").alias("gain")))
+    members = lambda rows, ones, key, side: rows.select("zip5", "words", F.col(key).alias(f"{side}_id")).join(
+        ones.select("zip5", "words", F.col(key).alias(side)), ["zip5", "words"]).select(side, f"{side}_id")
+    links = one_to_one(pairs, members(fac, one_fac, "ccn", "a"), members(org, one_org, "npi", "b"))
+    return links.select(F.col("a_id").alias("ccn"), F.col("b_id").alias("npi"), F.col("gain").alias("match_score"))
+
+
+def facility_assignment(spark: SparkSession, folder: str,
+                        threshold: float = DEFAULT_LINK_THRESHOLD) -> DataFrame:
+    """A one-to-one crosswalk of facilities and current organizations, best in total score."""
+    snapshot = b.dim_npi(b.current_registry(src.registry(spark, folder)), assume_unique=True)
+    return assigned_facilities(b.dim_ccn(src.facilities(spark, folder)), snapshot, threshold)

@@ -244,15 +244,18 @@ def subpart_parent_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return parent_links(dim_npi(spark, folder))
 
 
-def parent_chain_roots(spark: SparkSession, folder: str) -> DataFrame:
-    """Each organization with a parent, followed up to its top parent; cycles give NULL."""
-    snapshot = b.dim_npi(merged_snapshot(src.registry(spark, folder)), assume_unique=True)
-    links = parent_links(snapshot).where(F.col("parent_npi").isNotNull())
+def top_parents(dims: DataFrame) -> DataFrame:
+    """Organizations with a parent, followed up to the top one: npi, root_npi, depth."""
+    links = parent_links(dims).where(F.col("parent_npi").isNotNull())
     roots = graph.follow_to_root(links, "npi", "parent_npi")
     return roots.select(F.col("node").alias("npi"), F.col("root").alias("root_npi"),
                         F.col("depth").cast("long"))
 
 
+def parent_chain_roots(spark: SparkSession, folder: str) -> DataFrame:
+    """Each organization with a parent, followed up to its top parent; cycles give NULL."""
+    return top_parents(b.dim_npi(merged_snapshot(src.registry(spark, folder)), assume_unique=True))
+
 
 def name_clusters(snapshot: DataFrame, threshold: float = 88.0) -> DataFrame:
     """Organizations of one postal prefix with similar names, joined transitively.
