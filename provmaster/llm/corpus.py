@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Iterator
 
@@ -60,6 +61,17 @@ def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
+def return_memory() -> None:
+    """Hand freed memory back to the system.
+
+    The C library keeps the space of freed arrays, and Spark keeps its Python workers for later
+    tasks, so an executor would otherwise hold the largest arrays of all of them at once.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most `rows`, so per-byte arrays stay small."""
     for batch in batches:

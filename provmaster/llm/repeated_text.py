@@ -32,7 +32,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provmaster.llm.corpus import byte_view, one_row_per_id, text_bytes, with_text, written
+from provmaster.llm.corpus import byte_view, one_row_per_id, return_memory, text_bytes, with_text, written
 
 WINDOW, ANCHOR = 50, 20
 SPREAD = WINDOW - ANCHOR          # places of an anchor in a window, less one
@@ -101,6 +101,7 @@ class Texts:
 
     def __init__(self, data: np.ndarray, starts: np.ndarray):
         """`starts` holds where each document starts, and at last where the data ends."""
+        return_memory()
         self.starts, self.size = starts, int(starts[-1])
         self.data = np.concatenate([data, np.zeros(AROUND + 8, np.uint8)])
         self.words = _words(self.data)
@@ -205,6 +206,7 @@ def _first_digits(docs: DataFrame, buckets: int, keys: np.ndarray) -> DataFrame:
 
 def _decide_first(rows: pd.DataFrame, blocks: int) -> pd.DataFrame:
     """Anchors of one bucket that stand in several documents, by block of documents."""
+    return_memory()
     anchors = np.frombuffer(b"".join(rows["anchors"]), "<u4")
     around = np.frombuffer(b"".join(rows["around"]), "<u8")
     at = np.concatenate([_undeltas(v) for v in rows["at"]])
@@ -229,6 +231,7 @@ class _Block:
     """A block's documents in id order, addressed by (document, place)."""
 
     def __init__(self, docs: pa.Table):
+        return_memory()
         docs = docs.sort_by("doc_id").combine_chunks()
         self.ids = docs["doc_id"].to_numpy()
         column = docs["text"].combine_chunks()
@@ -324,6 +327,7 @@ def _decide_windows(rows: pd.DataFrame, blocks: int) -> pd.DataFrame:
 
     Windows are sorted one leading digit of their hash at a time.
     """
+    return_memory()
     ids = np.concatenate([_undeltas(v) for v in rows["ids"]])
     at = np.concatenate([_undeltas(v) for v in rows["at"]])
     counts = np.frombuffer(b"".join(rows["counts"]), np.uint8).astype(np.int64)
