@@ -42,7 +42,8 @@ def overlapping_pairs(spans: DataFrame, keys: Sequence[str], name: str, start: s
 
     Of two rows that overlap, one starts while the other holds. So each row stands once in the
     bin of time it starts in, and meets the rows that hold in that bin. Every pair is made once,
-    and a crowded key is spread over its bins.
+    and a crowded key is spread over its bins. The sides are always sorted and merged: estimates
+    miss the copies per bin, so Spark would take the larger side for one small enough to broadcast.
     """
     bounds = spans.agg(F.min(start), F.max(start)).select(*[
         F.unix_date(c) for c in (f"min({start})", f"max({start})")]).first()
@@ -55,7 +56,7 @@ def overlapping_pairs(spans: DataFrame, keys: Sequence[str], name: str, start: s
                            bin_of(F.col("_from")).alias("_bin"))
     holding = rows.withColumn("_bin", F.explode(F.sequence(bin_of(F.col("_from")), bin_of(F.col("_to") - 1))))
     first_of_two = (F.col("_from") < F.col("_begins")) | (F.col(f"row.{name}") < F.col(f"new.{name}"))
-    met = (holding.join(starting, [*keys, "_bin"])
+    met = (holding.hint("merge").join(starting, [*keys, "_bin"])
            .where((F.col("_from") <= F.col("_begins")) & (F.col("_begins") < F.col("_to"))
                   & (F.col(f"row.{name}") != F.col(f"new.{name}")) & first_of_two))
     in_order = F.col(f"row.{name}") < F.col(f"new.{name}")

@@ -47,6 +47,14 @@ def test_version_in_force_and_overlaps_match_brute_force(spark):
     assert len(pairs) > 5 and sorted(pairs, key=str) == sorted(want, key=str)
 
 
+def test_overlapping_pairs_never_broadcast_a_side(spark):
+    table = spark.createDataFrame([("a", DAY, None, "x"), ("b", DAY, None, "x")],
+                                  "k string, since date, until date, place string")
+    pairs = overlapping_pairs(table, ["place"], "k", "since", "until")
+    assert "SortMergeJoin" in (plan := pairs._jdf.queryExecution().executedPlan().toString())
+    assert "BroadcastHashJoin" not in plan and pairs.count() == 1
+
+
 def test_reviews_show_the_identity_of_their_day(spark):
     org = {"npi": "1", "entity_type": "2", "org_name": "Old Name", "addr1": "1 A St", "city": "X", "zip": "12345-6789"}
     registry = _registry(spark, [
