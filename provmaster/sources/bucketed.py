@@ -27,11 +27,13 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 class BucketedTable:
     """A table under `root`; rows with equal `keys` lie in one of its `buckets`."""
 
+    _written: dict[str, set[str]] = {}  # per root, folders written in this run and still there
+
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str],
                  buckets: int = 32):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
         self.keys, self.buckets = list(keys), buckets
-        self._own: set[str] = set()  # folders written by this object and still there
+        self._own = self._written.setdefault(self.root, set())
 
     def _files(self, path: str):
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -80,7 +82,7 @@ class BucketedTable:
 
         `merge` gets the old rows of those buckets and the batch, and returns their new rows.
         `batch` is read more than once. Folders that neither this version nor the one before it
-        uses are removed if this object wrote them.
+        uses are removed if they were written in this run, as by a stream before it was restarted.
         """
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
         touched = [row[0] for row in batch.select(bucket).distinct().collect()]

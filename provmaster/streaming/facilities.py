@@ -15,6 +15,7 @@ from provmaster.schemas import (
 )
 from provmaster.sources.bucketed import BucketedTable, replace_keys
 from provmaster.sources.tables import canonical
+from provmaster.streaming import BATCH_BYTES
 
 RAW_FACILITY_SCHEMA = T.StructType([T.StructField(h, T.StringType(), True)
                                     for h in FACILITY_HEADERS.values()])
@@ -27,7 +28,7 @@ def _links(spark: SparkSession, table_root: str) -> BucketedTable:
 
 def start_linking(spark: SparkSession, source_dir: str, dim_npi: DataFrame, table_root: str,
                   checkpoint_dir: str, threshold: float = DEFAULT_LINK_THRESHOLD,
-                  files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                  bytes_per_trigger: int = BATCH_BYTES, available_now: bool = True) -> StreamingQuery:
     """Link facility records arriving in any order against a static organization table.
 
     One table keeps each ccn's preferred row (the smallest name, NULL last, the other columns
@@ -36,7 +37,7 @@ def start_linking(spark: SparkSession, source_dir: str, dim_npi: DataFrame, tabl
     so each batch reads it instead of recomputing it.
     """
     raw = (spark.readStream.schema(RAW_FACILITY_SCHEMA)
-           .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
+           .option("maxBytesPerTrigger", bytes_per_trigger).parquet(source_dir))
     facilities = BucketedTable(spark, f"{table_root}/facilities", FACILITY_SCHEMA, ["ccn"])
     links = _links(spark, table_root)
 

@@ -12,6 +12,7 @@ from provmaster.operators.rollups import inbound_rollup
 from provmaster.schemas import REASSIGNMENT_HEADERS, REASSIGNMENT_KEYS
 from provmaster.sources.bucketed import BucketedTable
 from provmaster.sources.tables import canonical
+from provmaster.streaming import BATCH_BYTES
 
 MEMBER_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in ("bill_npi", "ind_npi")])
 RAW_EDGE_SCHEMA = T.StructType([T.StructField(h, T.StringType(), True)
@@ -24,7 +25,7 @@ def _members(spark: SparkSession, table_root: str) -> BucketedTable:
 
 
 def start_inbound(spark: SparkSession, source_dir: str, enrollments: DataFrame,
-                  table_root: str, checkpoint_dir: str, files_per_trigger: int = 1,
+                  table_root: str, checkpoint_dir: str, bytes_per_trigger: int = BATCH_BYTES,
                   available_now: bool = True) -> StreamingQuery:
     """Keep each organization's members while edge files arrive in any order.
 
@@ -32,7 +33,7 @@ def start_inbound(spark: SparkSession, source_dir: str, enrollments: DataFrame,
     stream-static join). Members are kept as distinct pairs, so a repeated edge adds nothing.
     """
     raw = (spark.readStream.schema(RAW_EDGE_SCHEMA)
-           .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
+           .option("maxBytesPerTrigger", bytes_per_trigger).parquet(source_dir))
     edges = canonical(raw, REASSIGNMENT_HEADERS, REASSIGNMENT_KEYS)
     pairs = (two_role_lookup(edges, enrollments).select("bill_npi", "ind_npi")
              .where("bill_npi is not null and ind_npi is not null"))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from provmaster.operators.dedup import latest_per_key
 from provmaster.schemas import REGISTRY_COLUMNS
 from provmaster.sources.bucketed import BucketedTable
+from provmaster.streaming import BATCH_BYTES
 
 REGISTRY_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in REGISTRY_COLUMNS])
 ARRIVED_SCHEMA = T.StructType([
@@ -19,9 +20,9 @@ ARRIVED_SCHEMA = T.StructType([
 ])
 
 
-def _release_stream(spark: SparkSession, source_dir: str, files_per_trigger: int) -> DataFrame:
+def _release_stream(spark: SparkSession, source_dir: str, bytes_per_trigger: int) -> DataFrame:
     return (spark.readStream.schema(REGISTRY_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
+            .option("maxBytesPerTrigger", bytes_per_trigger).parquet(source_dir))
 
 
 def current_table(spark: SparkSession, table_root: str) -> BucketedTable:
@@ -44,14 +45,14 @@ def _started(rows: DataFrame, apply, checkpoint_dir: str, available_now: bool) -
 
 
 def start_current_rows(spark: SparkSession, source_dir: str, table_root: str,
-                       checkpoint_dir: str, files_per_trigger: int = 1,
+                       checkpoint_dir: str, bytes_per_trigger: int = BATCH_BYTES,
                        available_now: bool = True) -> StreamingQuery:
     """Keep the current row per npi while release files arrive, in any order.
 
     The table itself is the only state: each batch is merged into it (`apply_release`).
     """
     table = current_table(spark, table_root)
-    return _started(_release_stream(spark, source_dir, files_per_trigger),
+    return _started(_release_stream(spark, source_dir, bytes_per_trigger),
                     lambda batch, epoch: apply_release(table, batch, epoch), checkpoint_dir, available_now)
 
 
@@ -65,7 +66,7 @@ def _arrived_table(spark: SparkSession, out_root: str) -> BucketedTable:
 
 
 def start_arrival_counts(spark: SparkSession, source_dir: str, out_root: str,
-                         checkpoint_dir: str, files_per_trigger: int = 1,
+                         checkpoint_dir: str, bytes_per_trigger: int = BATCH_BYTES,
                          available_now: bool = True) -> StreamingQuery:
     """Keep how many rows of each npi every release held, for `arrival_counts`.
 
@@ -79,7 +80,7 @@ def start_arrival_counts(spark: SparkSession, source_dir: str, out_root: str,
         table.upsert(arrived, epoch, lambda old, new: old.unionByName(new).groupBy(*key).agg(
             F.sum("row_count").alias("row_count")))
 
-    return _started(_release_stream(spark, source_dir, files_per_trigger).select(*key),
+    return _started(_release_stream(spark, source_dir, bytes_per_trigger).select(*key),
                     apply, checkpoint_dir, available_now)
 
 

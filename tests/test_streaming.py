@@ -51,6 +51,16 @@ def test_current_rows_keep_latest_and_survive_restart(spark):
     assert got == {"1": "newer", "2": "two"}
 
 
+def test_a_release_in_many_files_is_one_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    watched, table, ckpt = f"{root}/in", f"{root}/table", f"{root}/ckpt"
+    for i in range(4):
+        _publish(spark, [_row(str(i), "one", "06/01/2026", "a_full")], SCHEMA, watched, i)
+    gstream.start_current_rows(spark, watched, table, ckpt).awaitTermination()
+    assert len([n for n in os.listdir(f"{table}/manifests") if n.endswith(".json")]) == 1
+    assert gstream.current_rows(spark, table).count() == 4
+
+
 def test_arrival_counts_count_each_file_once(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     watched, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
