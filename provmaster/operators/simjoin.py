@@ -1,39 +1,12 @@
-"""Exact similarity self-join of names within blocks, without pairing every two names.
-
-Two token-sorted names a and b reach score t (200 * LCS / (la + lb) >= t) only if their
-insert/delete distance D = la + lb - 2 * LCS is at most (la + lb) * (100 - t) / 100.
-Each insert or delete touches at most two character bigrams, so such names share at
-least T = max(la, lb) - 1 - 2 * D bigrams (counting repeated bigrams by occurrence).
-With all bigrams in one global order (rarest first), two names sharing T bigrams must
-share one among the first n - T + 1 bigrams of each (prefix filtering, as in
-set-similarity joins). Each name therefore emits only its prefix bigrams, candidates
-are names meeting on a (block, bigram) key whose lengths can reach t and whose
-remaining bigrams after the shared one can still supply T (positional filtering), and
-every candidate is verified with the exact LCS score. No pair reaching t is missed.
-
-Names for which no positive T exists for some feasible partner length (a single
-character at t = 88) are paired with every name of their block whose length can reach
-t; for usual thresholds that set holds only the shortest names.
-"""
+"""Exact similarity self-join of names within blocks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provmaster.functions import similarity as sim
-
-
-def _min_shared_bigrams(length: str, threshold: float) -> F.Column:
-    """Smallest bigram overlap any partner reaching `threshold` must have."""
-    t = float(threshold)
-    lo = f"greatest(1, cast(ceil({length} * {t} / (200.0 - {t})) as int))"
-    hi = f"cast(floor({length} * (200.0 - {t}) / {t}) as int)"
-    overlap = (f"greatest({length}, lb) - 1 - 2 * cast(floor((({length} + lb) * (100.0 - {t}) "
-               f"/ 100.0) + 1e-9) as int)")
-    return F.expr(
-        f"CASE WHEN {hi} < {lo} THEN 0 ELSE "
-        f"aggregate(sequence({lo}, {hi}), 2147483647, (m, lb) -> least(m, {overlap})) END")
+from provmaster.operators.namepairs import compared, name_tiles
+from provmaster.session import checkpointed
 
 
 def similar_pairs(items: DataFrame, threshold: float, id_col: str = "id",
@@ -41,54 +14,15 @@ def similar_pairs(items: DataFrame, threshold: float, id_col: str = "id",
     """Pairs (id_a < id_b) in one block whose names score at least `threshold`.
 
     `items` holds one row per id with a block key and a token-sorted normalized name.
-    Returns id_a, id_b, match_score.
+    Returns id_a, id_b, match_score. Every two tiles of a block meet once, and a tile meets
+    itself, so only tiles are copied, never pairs.
     """
-    base = items.select(F.col(id_col).alias("id"), F.col(block_col).alias("block"),
-                        F.col(name_col).alias("name")).withColumn("len", F.length("name"))
-    base = base.withColumn("need", _min_shared_bigrams("len", threshold))
-    grams = base.where((F.col("len") >= 2) & (F.col("need") > 0)).select(
-        "id", "block", "len", "need",
-        F.posexplode(F.expr("transform(sequence(1, len - 1), i -> substring(name, i, 2))"))
-        .alias("pos", "gram"))
-    occurrence = Window.partitionBy("id", "gram").orderBy("pos")
-    grams = grams.withColumn("k", F.row_number().over(occurrence))
-    # Bigrams of normalized names use a 37-character alphabet: at most 37 * 37 rows.
-    freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    ranked = grams.join(F.broadcast(freq), "gram")
-    order = Window.partitionBy("id").orderBy("freq", "gram", "k")
-    prefix = (ranked.withColumn("r", F.row_number().over(order))
-              .where(F.col("r") <= (F.col("len") - 1) - F.col("need") + 1)
-              .select("id", "block", "gram", "k", "len", "r"))
-    left = prefix.select(F.col("id").alias("id_a"), "block", "gram", "k",
-                         F.col("len").alias("la"), F.col("r").alias("ra"))
-    right = prefix.select(F.col("id").alias("id_b"), "block", "gram", "k",
-                          F.col("len").alias("lb"), F.col("r").alias("rb"))
-    # Positional filter: at the first bigram two names share, the overlap can be at most
-    # 1 + the bigrams left after it in the shorter tail; it must reach the pair's need.
-    pair_need = (F.greatest("la", "lb") - 1 - 2 * F.floor(
-        (F.col("la") + F.col("lb")) * F.lit((100.0 - float(threshold)) / 100.0) + F.lit(1e-9)))
-    room = 1 + F.least(F.col("la") - 1 - F.col("ra"), F.col("lb") - 1 - F.col("rb"))
-    filtered = (left.join(right, ["block", "gram", "k"])
-                .where((F.col("id_a") < F.col("id_b"))
-                       & sim.may_reach(F.col("la"), F.col("lb"), threshold)
-                       & (room >= pair_need))
-                .select("id_a", "id_b"))
-
-    loose = base.where((F.col("len") < 2) | (F.col("need") <= 0)).select("id", "block", "len")
-    a_all = base.select(F.col("id").alias("o"), F.col("block").alias("ob"), F.col("len").alias("ol"))
-    fallback = (loose.join(a_all, (loose["block"] == a_all["ob"]) & (loose["id"] != a_all["o"])
-                           & sim.may_reach(loose["len"], a_all["ol"], threshold))
-                .select(F.least("id", "o").alias("id_a"), F.greatest("id", "o").alias("id_b")))
-    candidates = filtered.unionByName(fallback).distinct()
-
-    scored = base.withColumn("idx", sim.char_indices("name"))
-    side_a = scored.select(F.col("id").alias("id_a"), F.col("len").alias("la"),
-                           F.col("idx").alias("_ia"))
-    side_a = side_a.withColumn("ma", sim.pattern_masks("_ia")).drop("_ia")
-    side_b = scored.select(F.col("id").alias("id_b"), F.col("len").alias("lb"),
-                           F.col("idx").alias("ib"))
-    pairs = (candidates.join(side_a, "id_a").join(side_b, "id_b")
-             .where(sim.may_reach(F.col("la"), F.col("lb"), threshold)))
-    score = sim.ratio(sim.lcs_length("la", "ma", "ib"), F.col("la"), F.col("lb"))
-    return (pairs.select("id_a", "id_b", score.alias("match_score"))
-            .where(F.col("match_score") >= F.lit(float(threshold))))
+    names = items.select(F.col(block_col).alias("block"), F.col(id_col).alias("id"),
+                         F.col(name_col).alias("words"))
+    tiles = checkpointed(name_tiles(names, "a"))
+    others = tiles.select("block", F.col("a_salt").alias("b_salt"), F.col("a").alias("b"))
+    apart = compared(tiles.join(others, "block").where("a_salt < b_salt"), threshold)
+    within = compared(tiles.select("*", F.col("a_salt").alias("b_salt"), F.col("a").alias("b")),
+                      threshold).where("a_id < b_id")
+    return apart.unionByName(within).select(F.least("a_id", "b_id").alias("id_a"),
+                                            F.greatest("a_id", "b_id").alias("id_b"), "match_score")
