@@ -40,7 +40,7 @@ def best_match_top1(spark: SparkSession, folder: str,
 def link_candidates_top3(spark: SparkSession, folder: str) -> DataFrame:
     """Each facility's three best-scoring organizations, for manual review."""
     d_ccn, d_npi = _dims(spark, folder)
-    top = linkage.ranked(linkage.scored_pairs(d_ccn, d_npi), 3)
+    top = linkage.ranked(linkage.scored_pairs(d_ccn, d_npi, best=3), 3)
     return top.select("ccn", F.col("rank").cast("int"), "npi", "org_name", "match_score")
 
 
