@@ -33,7 +33,7 @@ def best_match_top1(spark: SparkSession, folder: str,
                     threshold: float = DEFAULT_LINK_THRESHOLD) -> DataFrame:
     """Each facility's best organization when it scores at least `threshold`."""
     d_ccn, d_npi = _dims(spark, folder)
-    pairs = linkage.scored_pairs(d_ccn, d_npi, threshold)
+    pairs = linkage.scored_pairs(d_ccn, d_npi, threshold, best=1)
     return linkage.best_match(pairs, threshold).select("ccn", "npi", "match_score")
 
 
@@ -48,7 +48,7 @@ def low_score_link_triage(spark: SparkSession, folder: str, low: float = 88.0,
                           high: float = 95.0) -> DataFrame:
     """Links scoring from `low` up to below `high`, with both names."""
     d_ccn, d_npi = _dims(spark, folder)
-    best = linkage.best_match(linkage.scored_pairs(d_ccn, d_npi, low), low)
+    best = linkage.best_match(linkage.scored_pairs(d_ccn, d_npi, low, best=1), low)
     return (best.where(F.col("match_score") < F.lit(high))
             .select("ccn", "facility_name", "npi", "org_name", "match_score"))
 
@@ -56,7 +56,7 @@ def low_score_link_triage(spark: SparkSession, folder: str, low: float = 88.0,
 def facility_multi_link_orgs(spark: SparkSession, folder: str) -> DataFrame:
     """Organizations that won two or more facilities."""
     d_ccn, d_npi = _dims(spark, folder)
-    best = linkage.best_match(linkage.scored_pairs(d_ccn, d_npi, DEFAULT_LINK_THRESHOLD))
+    best = linkage.best_match(linkage.scored_pairs(d_ccn, d_npi, DEFAULT_LINK_THRESHOLD, best=1))
     return (best.groupBy("npi").agg(F.min("org_name").alias("org_name"),
                                     F.count(F.lit(1)).alias("link_count"))
             .where(F.col("link_count") >= 2).select("npi", "org_name", "link_count"))
