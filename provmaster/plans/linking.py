@@ -128,8 +128,7 @@ def match_score_quantiles(spark: SparkSession, folder: str,
     only those counts are put in order.
     """
     d_ccn, d_npi = _dims(spark, folder)
-    pairs = linkage.scored_pairs(d_ccn, d_npi)
-    counts = pairs.groupBy("match_score").agg(F.count(F.lit(1)).alias("n"))
+    counts = linkage.score_counts(d_ccn, d_npi)
     up_to = Window.orderBy("match_score").rowsBetween(Window.unboundedPreceding, 0)
     shares = counts.select("match_score", (F.sum("n").over(up_to)
                                            / F.sum("n").over(Window.partitionBy())).alias("share"))
