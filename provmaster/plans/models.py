@@ -173,6 +173,22 @@ def pair_features(pairs: DataFrame, facilities: DataFrame, providers: DataFrame)
                      .join(_organization_evidence(providers), "npi"), pairs.columns)
 
 
+def likely_features(facilities: DataFrame, organizations: DataFrame) -> DataFrame:
+    """The `pair_features` that occur among a facility's likely pairs, each with the smallest npi.
+
+    Pairs that look alike are judged alike, so one of them stands for all. Has no names.
+    """
+    city = F.upper(F.trim("city"))
+    found = linkage.likely_evidence(facilities, organizations, {
+        "same_zip": (F.col("zip5"), F.col("zip5")), "same_city": (city, city)})
+    features = found.groupBy("ccn", "match_score", "contained", "shared_words", "same_zip",
+                             F.coalesce("same_city", F.lit(False)).alias("same_city")).agg(F.min("npi").alias("npi"))
+    return features.select(
+        "ccn", "npi", "match_score", "contained", "shared_words", F.col("same_zip").cast("double").alias("same_zip"),
+        F.col("same_city").cast("double").alias("same_city"),
+        (F.col("same_zip") & (F.col("match_score") >= DEFAULT_LINK_THRESHOLD)).alias("cutoff_link"))
+
+
 def review_decisions(reviews: DataFrame) -> DataFrame:
     """The latest decision on each reviewed pair: ccn, npi, is_match.
 
@@ -208,12 +224,13 @@ def link_match_model(spark: SparkSession, folder: str) -> DataFrame:
     """
     facilities, providers = checkpointed(dim_ccn(spark, folder)), checkpointed(dim_npi(spark, folder))
     reviewed = review_decisions(read_table(spark, folder, "link_reviews"))
-    judged = with_link_probability(
-        checkpointed(pair_features(reviewed, facilities, providers)),
-        pair_features(checkpointed(linkage.likely_pairs(facilities, providers.where("entity_type = '2'"))),
-                      facilities, providers))
+    organizations = providers.where("entity_type = '2'")
+    judged = with_link_probability(checkpointed(pair_features(reviewed, facilities, providers)),
+                                   likely_features(facilities, organizations))
     likeliest = Window.partitionBy("ccn").orderBy(F.desc("link_probability"), "npi")
     return (judged.withColumn("_r", F.row_number().over(likeliest)).where("_r = 1")
+            .join(facilities.select("ccn", F.col("name").alias("facility_name")), "ccn")
+            .join(organizations.select("npi", "org_name"), "npi")
             .select("ccn", "facility_name", "npi", "org_name", "match_score", "link_probability",
                     "model_link", "cutoff_link"))
 

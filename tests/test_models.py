@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from provmaster.operators import linkage
 from provmaster.plans import link_weights, models
 from provmaster.plans.master import bridge_ccn_npi, dim_ccn, dim_npi
+from provmaster.session import checkpointed
 from provmaster.sources.tables import read_table
 
 
@@ -124,3 +125,23 @@ def test_unreviewed_weights_make_no_more_errors_than_the_cutoff(spark, data_root
               .where(F.col("is_match") != F.coalesce("linked", F.lit(False))).count()
               for found in (links, bridge_ccn_npi(spark, folder))]
     assert errors[0] < errors[1]
+
+
+def test_evidence_of_likely_pairs_is_counted_without_a_row_per_pair(spark):
+    # made-up names and addresses; every organization uses the facilities' rarest word
+    cities = ["Ulm", "ulm ", None, "Bonn"]
+    facilities = checkpointed(spark.createDataFrame(
+        [("A", "Oak Clinic", "1 Elm St", "10000", "Ulm"), ("B", "Oak Oak", "2 Elm St", "", None), ("C", None, "3 Elm St", "", "Bonn")],
+        "ccn string, name string, addr string, zip5 string, city string"))
+    organizations = checkpointed(spark.createDataFrame(
+        [(f"{i:03}", "Oak " + ["Clinic", "Clinics", "Lab", ""][i % 4], f"{i % 7} elm st", ["10000", ""][i % 2], cities[i % 4], "2")
+         for i in range(400)], "npi string, org_name string, addr1 string, zip5 string, city string, entity_type string"))
+    alike = ["ccn", "match_score", "contained", "shared_words", "same_zip", "same_city", "cutoff_link"]
+    pairs = models.pair_features(linkage.likely_pairs(facilities, organizations),
+                                 facilities, organizations.withColumnRenamed("addr1", "addr"))
+    want = pairs.groupBy(*alike).agg(F.min("npi").alias("npi"))
+    found = models.likely_features(facilities, organizations)
+    assert sorted(map(tuple, found.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+    counted = link_weights.compared_pairs(facilities.withColumn("state", F.lit("x")),
+                                          organizations.withColumn("state", F.lit("X")))
+    assert counted.agg(F.sum("n")).first()[0] == pairs.count() > 10 * found.count()
