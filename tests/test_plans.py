@@ -7,7 +7,9 @@ import random
 import pyarrow.parquet as pq
 
 from provmaster.operators.clustering import along_curve
-from provmaster.plans import master
+from provmaster.plans import build, master
+from provmaster.schemas import REGISTRY_COLUMNS
+from provmaster.session import checkpointed
 
 
 def test_the_registry_is_ranked_once(spark, sf0001):
@@ -41,3 +43,18 @@ def test_clustered_rows_let_filters_skip_row_groups(spark, tmp_path):
 
     assert len(groups) > 20
     assert read(0, "IL") < 0.5 and read(1, "2") < 0.7 and read(2, "07") < 0.5
+
+
+def test_registry_columns_are_computed_by_code_short_enough_for_java_to_compile(spark):
+    row = checkpointed(spark.createDataFrame([tuple(None for _ in REGISTRY_COLUMNS)],
+                                             ", ".join(f"{c} string" for c in REGISTRY_COLUMNS)))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+        plan = build.dim_npi(row)._jdf.queryExecution().executedPlan()
+        stages = debug.codegenStringSeq(plan)
+        sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sizes and max(sizes) < 8000
