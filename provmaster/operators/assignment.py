@@ -7,7 +7,7 @@ group may hold any share of all rows: only its size takes part in the choice.
 
 from __future__ import annotations
 
-from collections import deque
+from heapq import heappop, heappush
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from provmaster.operators.graph import connected_components, saved
 
 SALTS = 64
-_TIE = 1e-9  # gains nearer than this are equal but for rounding
 
 
 def best_shares(gains: dict[tuple[str, str], float], left: dict[str, int],
@@ -24,52 +23,67 @@ def best_shares(gains: dict[tuple[str, str], float], left: dict[str, int],
     """How many members each pair of groups should share for the greatest total gain.
 
     `gains` holds what one shared member of a pair is worth, `left` and `right` how many members
-    each group has. Members are added along the path that gains most, which may move earlier
-    ones to other partners, until no path gains anything.
+    each group has. Left groups come in one after the other, each along the paths that gain most,
+    which may move earlier members to other partners or leave them out. What a member is worth
+    and what a place costs are kept up to date, so a search only visits groups that compete for
+    the same places and ends at the nearest free one, however many groups are linked.
     """
     partners, shares = {}, {}
     for a, b in gains:
         partners.setdefault(a, []).append(b)
-    holders = {b: set() for b in right}
-    left, right = dict(left), dict(right)
-    while True:
-        reach_a = {a: 0.0 for a in partners if left[a]}
-        reach_b, from_a, from_b = {}, {}, {}
-        queue = deque(reach_a)
-        while queue:
-            a = queue.popleft()
-            for b in partners[a]:
-                gain = reach_a[a] + gains[a, b]
-                if gain <= reach_b.get(b, float("-inf")) + _TIE:
-                    continue
-                reach_b[b], from_a[b] = gain, a
-                for other in holders[b]:
-                    moved = gain - gains[other, b]
-                    if other != a and moved > reach_a.get(other, float("-inf")) + _TIE:
-                        reach_a[other], from_b[other] = moved, b
-                        queue.append(other)
-        end = max((b for b in reach_b if right[b]), key=reach_b.get, default=None)
-        if end is None or reach_b[end] <= _TIE:
-            return shares
-        added, dropped, b = [], [], end
-        while True:
-            a = from_a[b]
-            added.append((a, b))
-            if a not in from_b:
+    holders, free, price, worth = {b: set() for b in right}, dict(right), dict.fromkeys(right, 0.0), {}
+    for a, coming in left.items():
+        worth[a] = max((gains[a, b] - price[b] for b in partners.get(a, ())), default=0.0)
+        while coming and worth[a] > 0:
+            far_a, far_b, from_a, from_b = {a: 0.0}, {}, {}, {}
+            # The loss of the best end so far: a free place, or a member that is left out.
+            loss, place, left_out = worth[a], None, a
+            reached, queue = [a], []
+            while True:
+                for x in reached:
+                    if far_a[x] + worth[x] < loss:
+                        loss, left_out = far_a[x] + worth[x], x
+                    for b in partners[x]:
+                        far = far_a[x] + max(0.0, worth[x] + price[b] - gains[x, b])
+                        if far < min(loss, far_b.get(b, loss)):
+                            far_b[b], from_a[b] = far, x
+                            heappush(queue, (far, b))
+                if not queue or queue[0][0] >= loss:
+                    break
+                far, b = heappop(queue)
+                if free[b]:
+                    loss, place = far, b
+                    break
+                reached = [x for x in holders[b] if x not in far_a]
+                far_a.update(dict.fromkeys(reached, far))
+                from_b.update(dict.fromkeys(reached, b))
+            for far, value, sign in ((far_a, worth, -1), (far_b, price, 1)):
+                for group, way in far.items():
+                    value[group] += sign * max(0.0, loss - way)
+            if place is None and left_out == a:
                 break
-            b = from_b[a]
-            dropped.append((a, b))
-        n = min(right[end], left[a], *(shares[pair] for pair in dropped))
-        left[a] -= n
-        right[end] -= n
-        for pair in added:
-            shares[pair] = shares.get(pair, 0) + n
-            holders[pair[1]].add(pair[0])
-        for pair in dropped:
-            shares[pair] -= n
-            if not shares[pair]:
-                del shares[pair]
-                holders[pair[1]].discard(pair[0])
+            b = from_b[left_out] if place is None else place
+            added, dropped = [], [(left_out, b)] if place is None else []
+            while True:
+                x = from_a[b]
+                added.append((x, b))
+                if x == a:
+                    break
+                b = from_b[x]
+                dropped.append((x, b))
+            n = min(coming, *(shares[pair] for pair in dropped), *([free[place]] if place is not None else []))
+            coming -= n
+            if place is not None:
+                free[place] -= n
+            for pair in added:
+                shares[pair] = shares.get(pair, 0) + n
+                holders[pair[1]].add(pair[0])
+            for pair in dropped:
+                shares[pair] -= n
+                if not shares[pair]:
+                    del shares[pair]
+                    holders[pair[1]].discard(pair[0])
+    return shares
 
 
 def _places(rows: pd.DataFrame) -> pd.DataFrame:
@@ -103,8 +117,10 @@ def one_to_one(pairs: DataFrame, members_a: DataFrame, members_b: DataFrame) ->
     with no id twice; members stay out where the best total leaves them out.
 
     Groups linked by pairs, directly or in chains, are decided together in one task, which holds
-    a row per pair of groups and none per member.
+    a row per pair of groups and none per member. A number of partitions keeps Spark from joining
+    them by size: the work is in the deciding.
     """
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs, _ = saved(pairs, "assignment")
     node = lambda side: F.concat(F.lit(f"{side}:"), F.col(side))
     linked = connected_components(pairs.select(node("a").alias("src"), node("b").alias("dst")))
@@ -113,7 +129,7 @@ def one_to_one(pairs: DataFrame, members_a: DataFrame, members_b: DataFrame) ->
         pairs.join(linked.select("component", F.col("node").alias("_node")), node("a") == F.col("_node"))
         .join(size(members_a, "a"), "a").join(size(members_b, "b"), "b")
         .select("component", "a", "b", "gain", "a_size", "b_size")
-        .groupBy("component").applyInPandas(
+        .repartition(tasks, "component").groupBy("component").applyInPandas(
             _places, "a string, b string, gain double, a_from long, b_from long, n long"), "assignment")
     slots = shares.withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1))).select(
         "a", "b", "gain", (F.col("a_from") + F.col("_i")).alias("a_place"),

@@ -45,6 +45,21 @@ def test_shares_have_the_greatest_total():
         assert abs(sum(gains[pair] * n for pair, n in shares.items()) - _best_total(single)) < 1e-6
 
 
+def test_a_long_chain_of_groups_is_not_searched_again_for_each():
+    class Counted(dict):
+        read = 0
+
+        def __getitem__(self, pair):
+            self.read += 1
+            return super().__getitem__(pair)
+
+    n = 400
+    gains = Counted({(f"a{i}", f"b{j}"): 100.0 - (j - i) for i in range(n) for j in (i, i + 1)})
+    shares = best_shares(gains, {f"a{i}": 1 for i in range(n)}, {f"b{j}": 1 for j in range(n + 1)})
+    assert shares == {(f"a{i}", f"b{i}"): 1 for i in range(n)}
+    assert gains.read < 20 * len(gains)
+
+
 def test_facilities_get_an_organization_of_their_own(spark):
     rng = random.Random(6)
     names = ["RIVERSIDE CLINIC", "RIVERSIDE CLINICS", "RIVERSIDE CLINICAL", "CLINIC RIVERSIDE", "RIVER SIDE CLINIC",
