@@ -24,22 +24,20 @@ def taxonomy_rollup(bridge: DataFrame) -> DataFrame:
     """Per npi: labels (code, '*' when primary) ordered by slot then label, and the
     number of distinct codes. Repeats from repeated registry rows are kept.
 
-    Labels are first gathered per (npi, slot), so an npi repeated on very many registry
-    rows is sorted in up to fifteen parallel pieces; the pieces are then joined in slot
-    order.
+    Repeated slots are counted first, which Spark does before it shuffles them, so an npi
+    repeated on very many registry rows sends each of its labels once.
     """
+    counted = bridge.groupBy("npi", "slot", "taxonomy_code", "is_primary").agg(
+        F.count(F.lit(1)).cast("int").alias("n"))
     label = F.concat(F.col("taxonomy_code"), F.when(F.col("is_primary"), F.lit("*"))
                      .otherwise(F.lit("")))
-    per_slot = bridge.groupBy("npi", "slot").agg(
-        F.array_sort(F.collect_list(label)).alias("_l"),
-        F.collect_set("taxonomy_code").alias("_c"))
-    grouped = per_slot.groupBy("npi").agg(
-        F.array_sort(F.collect_list(F.struct("slot", F.array_join("_l", SEP).alias("s"))))
-        .alias("_e"),
-        F.array_distinct(F.flatten(F.collect_list("_c"))).alias("_codes"))
+    grouped = counted.groupBy("npi").agg(
+        F.array_sort(F.collect_list(F.struct("slot", label.alias("s"), "n"))).alias("_e"),
+        F.collect_set("taxonomy_code").alias("_codes"))
+    labels = F.flatten(F.transform("_e", lambda e: F.array_repeat(e["s"], e["n"])))
     return grouped.select(
         "npi",
-        F.array_join(F.transform("_e", lambda e: e["s"]), SEP).alias("all_taxonomies"),
+        F.array_join(labels, SEP).alias("all_taxonomies"),
         F.size("_codes").cast("long").alias("taxonomy_count"),
     )
 

@@ -7,6 +7,7 @@ import random
 import pyarrow.parquet as pq
 
 from provmaster.operators.clustering import along_curve
+from provmaster.operators.rollups import taxonomy_rollup
 from provmaster.plans import build, master
 from provmaster.schemas import REGISTRY_COLUMNS
 from provmaster.session import checkpointed
@@ -58,3 +59,17 @@ def test_registry_columns_are_computed_by_code_short_enough_for_java_to_compile(
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert sizes and max(sizes) < 8000
+
+
+def test_repeated_specialties_are_counted_before_they_are_shuffled(spark):
+    slots = spark.range(3000).selectExpr("'1' npi", "if(id % 3 = 0, 'B', 'A') taxonomy_code", "id % 3 = 1 is_primary",
+                                         "if(id % 3 = 0, 2, 1) slot")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rollup = taxonomy_rollup(slots)
+        shuffled = rollup._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert "partial_count" in shuffled and "collect_" not in shuffled
+    assert [tuple(r) for r in rollup.collect()] == [("1", "; ".join(["A"] * 1000 + ["A*"] * 1000 + ["B"] * 1000), 2)]
