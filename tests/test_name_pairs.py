@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from provmaster.operators import namepairs
 from provmaster.operators.namepairs import compared, name_tiles
 
 
@@ -37,3 +39,16 @@ def test_tiles_of_a_crowded_block_give_every_pair(spark, threshold):
     best = {r.a_id: r.s for r in compared(a.join(b, "block"), best=1).groupBy("a_id").agg(
         F.max("match_score").alias("s")).collect()}
     assert threshold or best == {i: max(s for (k, _), s in want.items() if k == i) for i, _ in want}
+
+
+def test_unlike_names_are_not_compared_one_after_the_other(monkeypatch):
+    rng = random.Random(5)
+    names = ["".join(rng.choice("ABCDEFGHIKLMNOPRSTUVW ") for _ in range(24)) for _ in range(1500)]  # made up
+    tile = lambda words: namepairs._Names(pa.StructArray.from_arrays(
+        [pa.array(range(len(words))), pa.array(words)], ["id", "words"]))
+    a, b = tile([name[:-1] for name in names[:600]]), tile(names)
+    common, calls = namepairs._common, []
+    monkeypatch.setattr(namepairs, "_common", lambda *given: calls.append(1) or common(*given))
+    found = [(i, j) for part in namepairs._pairs(a, b, 88.0, None) for i, j in zip(*part[:2])]
+    assert {(a.ids[i].as_py(), b.ids[j].as_py()) for i, j in found} == {(i, i) for i in range(600)}
+    assert len(calls) < 20
